@@ -21,11 +21,28 @@ from payvigil.functions import timecols
 OrderKey = tuple[str, bool]  # (column, ascending)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut lineage with a reliable checkpoint in the shared checkpoint folder.
+
+    Used where one intermediate result feeds several branches of a plan: the
+    branches then read the checkpoint instead of re-planning (and
+    recomputing) the whole upstream plan, and a lost executor only costs the
+    tasks after it.
+    """
+    from payvigil.session import shared_root
+
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _numeric_key(df: DataFrame, name: str, ascending: bool) -> Column:
     dtype = df.schema[name].dataType.typeName()
     c = F.col(name)
     if dtype in ("timestamp_ntz", "timestamp"):
         c = timecols.epoch_micros(c)
+    elif dtype == "string":
+        # The first seven UTF-8 bytes as a number: never decreases in text order.
+        c = F.conv(F.rpad(F.substring(F.hex(c), 1, 14), 14, "0"), 16, 10).cast("long")
     c = c.cast("double")
     return c if ascending else -c
 
@@ -48,6 +65,7 @@ def _is_numeric(df: DataFrame, name: str) -> bool:
         "timestamp_ntz",
         "timestamp",
         "decimal",
+        "string",
     )
 
 
@@ -59,12 +77,12 @@ def ordered_prefix(
     position_col: str | None = "position",
     buckets: int = 128,
     accuracy: int = 20000,
+    checkpoint: bool = True,
 ) -> DataFrame:
     """Add a zero-based ``position_col`` in ``order`` (per group) and inclusive running sums.
 
-    ``order`` must be a total order (end with a unique key). The first key must
-    be numeric or a timestamp; if the second is numeric too it splits runs of
-    equal first keys. ``sums`` maps output names to numeric expressions whose
+    ``order`` must be a total order (end with a unique key). Keys are numeric,
+    timestamps or text; the second key splits runs of equal first keys. ``sums`` maps output names to numeric expressions whose
     running totals, in order and including the row itself, are added.
     """
     sums = dict(sums or {})
@@ -78,6 +96,9 @@ def ordered_prefix(
     if second is not None:
         work = work.withColumn("_k2", _numeric_key(df, second[0], second[1]))
         cut_aggs.append(F.array_distinct(F.percentile_approx("_k2", qs, accuracy)).alias("_c2"))
+    if checkpoint:
+        # The input feeds the cut points, the bucket totals and the numbering.
+        work = materialize(work)
 
     if group_cols:
         cuts = work.groupBy(*group_cols).agg(*cut_aggs)
@@ -143,27 +164,30 @@ def exact_percentiles(
     """
     group_cols = list(group_cols)
     vals = df.select(*group_cols, value_col).where(F.col(value_col).isNotNull())
-    vals = vals.withColumn("_tie", F.monotonically_increasing_id())
+    vals = materialize(vals.withColumn("_tie", F.monotonically_increasing_id()))
     counts = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"))
-    ranked = ordered_prefix(vals, [(value_col, True), ("_tie", True)], group_cols, position_col="_pos")
+    ranked = ordered_prefix(
+        vals, [(value_col, True), ("_tie", True)], group_cols, position_col="_pos", checkpoint=False
+    )
+    # Per group: the two order statistics around each rank and the interpolation weight.
+    spec_cols = []
+    needed = []
+    for i, q in enumerate(qs):
+        rank = (F.col("n") - 1).cast("double") * F.lit(float(q))
+        spec_cols += [
+            F.floor(rank).cast("long").alias(f"_lo{i}"),
+            F.ceil(rank).cast("long").alias(f"_hi{i}"),
+            (rank - F.floor(rank)).alias(f"_fr{i}"),
+        ]
+        needed += [F.col(f"_lo{i}"), F.col(f"_hi{i}")]
+    spec = counts.select(*group_cols, "n", *spec_cols)
+    spec = spec.withColumn("_need", F.array(*needed))
     if group_cols:
-        ranked = ranked.join(counts, group_cols, "inner")
+        ranked = ranked.join(spec, group_cols, "inner")
     else:
-        ranked = ranked.crossJoin(F.broadcast(counts))
-    conds = []
+        ranked = ranked.crossJoin(F.broadcast(spec))
+    picked = ranked.where(F.array_contains(F.col("_need"), F.col("_pos")))
     aggs = []
-    for i, q in enumerate(qs):
-        rank = (F.col("n") - 1).cast("double") * F.lit(float(q))
-        lo = F.floor(rank)
-        hi = F.ceil(rank)
-        conds.append((F.col("_pos") == lo) | (F.col("_pos") == hi))
-        ranked = ranked.withColumns(
-            {f"_lo{i}": lo, f"_hi{i}": hi, f"_fr{i}": rank - lo}
-        )
-    keep = conds[0]
-    for c in conds[1:]:
-        keep = keep | c
-    picked = ranked.where(keep)
     for i, _ in enumerate(qs):
         vlo = F.max(F.when(F.col("_pos") == F.col(f"_lo{i}"), F.col(value_col)))
         vhi = F.max(F.when(F.col("_pos") == F.col(f"_hi{i}"), F.col(value_col)))
