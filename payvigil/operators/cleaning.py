@@ -150,16 +150,17 @@ LABEL_COLUMNS = (
 )
 
 
-def clean_labels(raw_labels: DataFrame, payments: DataFrame) -> DataFrame:
-    """One current verdict per clean payment.
+def normalize_labels(raw_labels: DataFrame) -> DataFrame:
+    """Verdicts with their source normalised (unknown sources become null)."""
+    return raw_labels.withColumn("label_source", normalize.label_source("label_source"))
+
 
-    The source is normalised (unknown values become null), verdicts naming no
-    clean payment are dropped, and per transaction the latest verdict wins;
-    at equal times a fraud verdict wins, then the larger source text. The
-    semi join and the window share one shuffle on ``transaction_id``.
+def current_verdicts(norm_labels: DataFrame) -> DataFrame:
+    """The current verdict of each transaction among normalised verdicts.
+
+    The latest verdict wins; at equal times a fraud verdict wins, then the
+    larger source text; exact repeats count once.
     """
-    norm = raw_labels.withColumn("label_source", normalize.label_source("label_source"))
-    known = norm.join(payments.select("transaction_id"), "transaction_id", "left_semi")
     latest = Window.partitionBy("transaction_id").orderBy(
         F.col("label_timestamp").desc_nulls_last(),
         F.col("is_fraud").desc_nulls_last(),
@@ -168,13 +169,23 @@ def clean_labels(raw_labels: DataFrame, payments: DataFrame) -> DataFrame:
         F.col("is_mature").desc_nulls_last(),
     )
     return (
-        known.withColumn("_rn", F.row_number().over(latest))
+        norm_labels.withColumn("_rn", F.row_number().over(latest))
         .where("_rn = 1")
         .select(*LABEL_COLUMNS)
-        .withColumn("label_date", F.to_date("label_timestamp"))
     )
 
 
+def clean_labels(raw_labels: DataFrame, payments: DataFrame) -> DataFrame:
+    """One current verdict per clean payment, with ``label_date``.
+
+    Verdicts naming no clean payment are dropped before the current one is
+    chosen. The semi join and the window share one shuffle on
+    ``transaction_id``.
+    """
+    known = normalize_labels(raw_labels).join(payments.select("transaction_id"), "transaction_id", "left_semi")
+    return current_verdicts(known).withColumn("label_date", F.to_date("label_timestamp"))
+
+
 def orphan_labels(raw_labels: DataFrame, payments: DataFrame) -> DataFrame:
     """Verdict rows whose transaction is not a clean payment (set aside at ingest)."""
     return raw_labels.join(payments.select("transaction_id"), "transaction_id", "left_anti")

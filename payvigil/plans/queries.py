@@ -579,3 +579,63 @@ def run_daily_batch(spark: SparkSession, feeds_dir: str, capacity: int = DEFAULT
     from payvigil.plans.pipeline import daily_batch
 
     return daily_batch(spark, feeds_dir, job_root(spark, "run_daily_batch"), capacity, batch_id)
+
+
+# Streaming ---------------------------------------------------------------------------
+
+
+def _feed_stream(spark: SparkSession, feeds_dir: str, name: str) -> DataFrame:
+    """A feed file of ``feeds_dir`` as a file stream (new files are new micro-batches)."""
+    return (
+        spark.readStream.schema(schemas.RAW[name])
+        .option("pathGlobFilter", f"{name}.parquet")
+        .option("maxFilesPerTrigger", 1)
+        .parquet(feeds_dir)
+    )
+
+
+def stream_ingest_payments(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    from payvigil.streaming import jobs as stream_jobs
+
+    root = job_root(spark, "stream_ingest_payments")
+    stream_jobs.ingest_payments_stream(spark, _feed_stream(spark, feeds_dir, "payments"), root).awaitTermination()
+    return stream_jobs.clean_from_state(stream_jobs.payment_state(spark, root)).select(*CLEAN_COLUMNS)
+
+
+def stream_label_join(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    from payvigil.streaming import jobs as stream_jobs
+
+    root = job_root(spark, "stream_label_join")
+    stream_jobs.label_join_stream(
+        spark, _feed_stream(spark, feeds_dir, "payments"), _feed_stream(spark, feeds_dir, "fraud_labels"), root
+    ).awaitTermination()
+    return stream_jobs.read_labeled(spark, root)
+
+
+def _arrivals(spark: SparkSession, feeds_dir: str, root: str) -> DataFrame:
+    """Clean payments with the arrival time of their kept copy, stored once as the stream source."""
+    store = TableStore(spark, root)
+    if not store.exists("arrivals"):
+        clean = cleaning.clean_payments(raw.read_payments(spark, feeds_dir), keep_received_at=True)
+        store.write(clean.drop("event_date"), "arrivals")
+    return spark.readStream.schema(schemas.PAYMENTS).parquet(store.current_path("arrivals"))
+
+
+def stream_incremental_features(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    from payvigil.streaming import jobs as stream_jobs
+
+    root = job_root(spark, "stream_incremental_features")
+    stream_jobs.arrival_features_stream(spark, _arrivals(spark, feeds_dir, root), root).awaitTermination()
+    return stream_jobs.read_arrival_features(spark, root).select(*FEATURE_COLUMNS)
+
+
+def stream_score_payments(spark: SparkSession, feeds_dir: str, version: str = DEFAULTS.scoring_version) -> DataFrame:
+    from payvigil.streaming import jobs as stream_jobs
+
+    root = job_root(spark, "stream_score_payments")
+    stream_jobs.arrival_features_stream(spark, _arrivals(spark, feeds_dir, root), root).awaitTermination()
+    weights = raw.read_model_weights(spark, feeds_dir)
+    stream_jobs.score_stream(
+        spark, stream_jobs.stream_arrival_features(spark, root), weights, version, root
+    ).awaitTermination()
+    return stream_jobs.read_stream_scores(spark, root)

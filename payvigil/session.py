@@ -46,3 +46,32 @@ def shared_root(spark: SparkSession) -> str:
 def job_root(spark: SparkSession, *parts: str) -> str:
     """A folder for one job's stored tables below the shared root."""
     return "/".join([shared_root(spark), "payvigil", *parts])
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per SparkContext).
+
+    Grouped pandas functions are pickled by reference, so executors must be
+    able to import ``payvigil``; this zips the installed package and adds it
+    with ``addPyFile``, as ``--py-files`` would.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="payvigil-pkg-")
+    archive = os.path.join(folder, "payvigil.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for base, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))

@@ -1,0 +1,68 @@
+"""Keyed state tables with upserts by id bucket.
+
+Rows are partitioned by a hash bucket of their key. A micro-batch reads only
+the buckets its keys fall in, resolves old and new rows with an idempotent
+rule, and overwrites just those buckets (dynamic partition overwrite), so the
+cost of a batch follows its size, not the size of the table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+from payvigil.operators.ordering import materialize
+
+BUCKET = "_bucket"
+
+
+def id_bucket(key: str | Column, buckets: int) -> Column:
+    k = F.col(key) if isinstance(key, str) else key
+    return F.pmod(F.xxhash64(k), F.lit(int(buckets))).cast("int")
+
+
+class KeyedState:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str = "transaction_id",
+                 buckets: int = 64):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.key = key
+        self.buckets = buckets
+
+    def _exists(self) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(p))
+
+    def read(self) -> DataFrame:
+        full = StructType(list(self.schema.fields) + [StructField(BUCKET, IntegerType(), True)])
+        if not self._exists():
+            return self.spark.createDataFrame([], full)
+        return self.spark.read.schema(full).parquet(self.path)
+
+    def touched(self, incoming: DataFrame) -> list[int]:
+        """Buckets hit by ``incoming`` (at most ``buckets`` small integers)."""
+        rows = incoming.select(id_bucket(self.key, self.buckets).alias(BUCKET)).distinct().collect()
+        return sorted(r[BUCKET] for r in rows)
+
+    def merge(self, incoming: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> list[int]:
+        """Upsert ``incoming``: ``resolve`` turns old plus new rows into the new state rows."""
+        touched = self.touched(incoming)
+        if not touched:
+            return []
+        old = self.read().where(F.col(BUCKET).isin(touched)).drop(BUCKET)
+        cols = [f.name for f in self.schema.fields]
+        merged = resolve(old.unionByName(incoming.select(*cols))).select(*cols)
+        merged = materialize(merged.withColumn(BUCKET, id_bucket(self.key, self.buckets)))
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(self.path)
+        )
+        return touched
