@@ -239,3 +239,131 @@ def feature_report(features: DataFrame, payments: DataFrame, feature_names) -> D
         F.count_if(has_f & has_p & (F.col("_fts") < F.col("_ts"))).cast("long").alias("stale_rows"),
         F.count_if(has_p & ~has_f).cast("long").alias("missing_rows"),
     )
+
+
+def _ctes() -> tuple[str, str, str]:
+    from payvigil.operators.cleaning import CLEAN_LABELS_SQL, CLEAN_PAYMENTS_SQL
+    from payvigil.operators.features import FEATURES_SQL
+
+    return CLEAN_PAYMENTS_SQL, CLEAN_LABELS_SQL, FEATURES_SQL
+
+
+_CP, _CL, _FE = _ctes()
+
+# Reference SQL (DuckDB): ids occurring in more than one raw row, with distinct row counts.
+CHECK_UNIQUE_KEYS_SQL = """
+SELECT 'payments' AS table_name, transaction_id, count(*) AS row_count,
+       count(DISTINCT (user_id, merchant_id, device_id, "timestamp", amount, currency, merchant_category,
+                       channel, location_city, is_international, fraud_pattern, received_at)) AS distinct_rows
+FROM payments GROUP BY transaction_id HAVING count(*) > 1
+UNION ALL
+SELECT 'fraud_labels', transaction_id, count(*),
+       count(DISTINCT (label_timestamp, is_fraud, label_source, label_delay_hours, is_mature))
+FROM fraud_labels GROUP BY transaction_id HAVING count(*) > 1
+UNION ALL
+SELECT 'risk_scores', transaction_id, count(*),
+       count(DISTINCT (score_timestamp, fraud_score, risk_band, decision, reason_codes, model_version))
+FROM risk_scores GROUP BY transaction_id HAVING count(*) > 1
+"""
+
+# Reference SQL (DuckDB): verdict and score ids with no payment row.
+CHECK_LABEL_REFERENCES_SQL = """
+SELECT 'fraud_labels' AS table_name, transaction_id, count(*) AS rows FROM fraud_labels
+WHERE transaction_id NOT IN (SELECT transaction_id FROM payments) GROUP BY transaction_id
+UNION ALL
+SELECT 'risk_scores', transaction_id, count(*) FROM risk_scores
+WHERE transaction_id NOT IN (SELECT transaction_id FROM payments) GROUP BY transaction_id
+"""
+
+# Reference SQL (DuckDB): verdicts not after their event and delays that disagree.
+LABEL_TIME_ORDER_SQL = f"""
+WITH j AS (
+    SELECT cl.label_timestamp, cp."timestamp", cl.label_delay_hours,
+           date_diff('microsecond', cp."timestamp", cl.label_timestamp) / 3.6e9 AS h
+    FROM ({_CL}) cl JOIN ({_CP}) cp USING (transaction_id)
+)
+SELECT count(*) AS labeled_rows,
+       count(*) FILTER (WHERE label_timestamp <= "timestamp") AS not_after_event,
+       count(*) FILTER (WHERE abs(label_delay_hours - h) > 0.01) AS delay_mismatch,
+       min(h) AS min_delay_hours, max(h) AS max_delay_hours
+FROM j
+"""
+
+# Reference SQL (DuckDB): stored scores whose band or decision disagrees with the cut-offs.
+SCORE_BAND_CONSISTENCY_SQL = """
+WITH e AS (
+    SELECT *,
+           CASE WHEN lower(CAST(fraud_score AS VARCHAR)) = 'nan' THEN NULL
+                WHEN fraud_score >= 0.85 THEN 'CRITICAL' WHEN fraud_score >= 0.65 THEN 'HIGH'
+                WHEN fraud_score >= 0.35 THEN 'MEDIUM' ELSE 'LOW' END AS expected_band
+    FROM risk_scores
+), d AS (
+    SELECT *, CASE expected_band WHEN 'CRITICAL' THEN 'manual_review' WHEN 'HIGH' THEN 'manual_review'
+                                 WHEN 'MEDIUM' THEN 'monitor' WHEN 'LOW' THEN 'approve' END AS expected_decision
+    FROM e
+)
+SELECT transaction_id, model_version, fraud_score, risk_band, expected_band, decision, expected_decision
+FROM d
+WHERE expected_band IS NULL OR risk_band IS DISTINCT FROM expected_band OR decision IS DISTINCT FROM expected_decision
+"""
+
+# Reference SQL (DuckDB): the leakage gate's counts.
+LEAKAGE_CHECK_SQL = f"""
+SELECT count(*) AS checked_rows,
+       count(*) FILTER (WHERE fe.feature_timestamp > cp."timestamp") AS violations,
+       CASE WHEN count(*) FILTER (WHERE fe.feature_timestamp > cp."timestamp") = 0 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM ({_FE}) fe JOIN ({_CP}) cp USING (transaction_id)
+"""
+
+# Reference SQL (DuckDB): declared-rule violations of the raw feeds.
+CHECK_CONSTRAINTS_SQL = """
+WITH p AS (
+    SELECT
+      count(*) FILTER (WHERE transaction_id IS NULL) AS "not_null:transaction_id",
+      count(*) FILTER (WHERE user_id IS NULL) AS "not_null:user_id",
+      count(*) FILTER (WHERE merchant_id IS NULL) AS "not_null:merchant_id",
+      count(*) FILTER (WHERE device_id IS NULL) AS "not_null:device_id",
+      count(*) FILTER (WHERE "timestamp" IS NULL) AS "not_null:timestamp",
+      count(*) FILTER (WHERE amount IS NULL) AS "not_null:amount",
+      count(*) FILTER (WHERE currency IS NULL) AS "not_null:currency",
+      count(*) FILTER (WHERE merchant_category IS NULL) AS "not_null:merchant_category",
+      count(*) FILTER (WHERE channel IS NULL) AS "not_null:channel",
+      count(*) FILTER (WHERE location_city IS NULL) AS "not_null:location_city",
+      count(*) FILTER (WHERE is_international IS NULL) AS "not_null:is_international",
+      count(*) FILTER (WHERE lower(CAST(amount AS VARCHAR)) = 'nan' OR amount <= 0) AS amount_positive,
+      count(*) FILTER (WHERE is_international NOT IN (0, 1)) AS is_international_flag,
+      count(*) FILTER (WHERE merchant_category NOT IN ('retail', 'food', 'travel', 'entertainment', 'other')) AS category_enum,
+      count(*) FILTER (WHERE channel NOT IN ('mobile', 'web', 'atm', 'phone')) AS channel_enum
+    FROM payments
+), l AS (
+    SELECT
+      count(*) FILTER (WHERE transaction_id IS NULL) AS "not_null:transaction_id",
+      count(*) FILTER (WHERE label_timestamp IS NULL) AS "not_null:label_timestamp",
+      count(*) FILTER (WHERE is_fraud IS NULL) AS "not_null:is_fraud",
+      count(*) FILTER (WHERE label_source IS NULL) AS "not_null:label_source",
+      count(*) FILTER (WHERE label_delay_hours IS NULL) AS "not_null:label_delay_hours",
+      count(*) FILTER (WHERE is_mature IS NULL) AS "not_null:is_mature",
+      count(*) FILTER (WHERE is_fraud NOT IN (0, 1)) AS is_fraud_flag,
+      count(*) FILTER (WHERE is_mature NOT IN (0, 1)) AS is_mature_flag,
+      count(*) FILTER (WHERE label_source NOT IN ('chargeback', 'manual_review', 'model_approved')) AS source_enum,
+      count(*) FILTER (WHERE lower(CAST(label_delay_hours AS VARCHAR)) = 'nan' OR label_delay_hours < 0) AS delay_nonnegative
+    FROM fraud_labels
+), s AS (
+    SELECT
+      count(*) FILTER (WHERE transaction_id IS NULL) AS "not_null:transaction_id",
+      count(*) FILTER (WHERE score_timestamp IS NULL) AS "not_null:score_timestamp",
+      count(*) FILTER (WHERE fraud_score IS NULL) AS "not_null:fraud_score",
+      count(*) FILTER (WHERE risk_band IS NULL) AS "not_null:risk_band",
+      count(*) FILTER (WHERE decision IS NULL) AS "not_null:decision",
+      count(*) FILTER (WHERE model_version IS NULL) AS "not_null:model_version",
+      count(*) FILTER (WHERE lower(CAST(fraud_score AS VARCHAR)) = 'nan' OR fraud_score < 0 OR fraud_score > 1) AS score_range,
+      count(*) FILTER (WHERE risk_band NOT IN ('CRITICAL', 'HIGH', 'MEDIUM', 'LOW')) AS band_enum,
+      count(*) FILTER (WHERE decision NOT IN ('manual_review', 'monitor', 'approve')) AS decision_enum
+    FROM risk_scores
+)
+SELECT 'payments' AS table_name, rule, violations FROM (UNPIVOT p ON COLUMNS(*) INTO NAME rule VALUE violations)
+UNION ALL
+SELECT 'fraud_labels', rule, violations FROM (UNPIVOT l ON COLUMNS(*) INTO NAME rule VALUE violations)
+UNION ALL
+SELECT 'risk_scores', rule, violations FROM (UNPIVOT s ON COLUMNS(*) INTO NAME rule VALUE violations)
+"""

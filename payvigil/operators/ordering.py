@@ -195,3 +195,16 @@ def exact_percentiles(
         aggs.append((vlo + (vhi - vlo) * fr).alias(f"{prefix}_{i}"))
     result = picked.groupBy(*group_cols, "n").agg(*aggs)
     return result
+
+
+def _event_positions_sql() -> str:
+    from payvigil.operators.cleaning import CLEAN_PAYMENTS_SQL
+
+    return f"""
+SELECT transaction_id, "timestamp", row_number() OVER (ORDER BY "timestamp", transaction_id) - 1 AS position
+FROM ({CLEAN_PAYMENTS_SQL}) cp
+"""
+
+
+# Reference SQL (DuckDB): zero-based position of every clean payment in event order.
+EVENT_POSITIONS_SQL = _event_positions_sql()

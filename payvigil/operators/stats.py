@@ -76,3 +76,53 @@ def score_stats(scores: DataFrame) -> DataFrame:
     p95 = exact_percentiles(valid, "fraud_score", [0.95]).select(F.col("p_0").alias("score_p95"))
     p95_row = p95.agg(F.max("score_p95").alias("score_p95"))
     return base.crossJoin(moments).crossJoin(p95_row)
+
+
+def _inputs_sql() -> tuple[str, str]:
+    from payvigil.operators.cleaning import CLEAN_PAYMENTS_SQL, LATEST_SCORES_SQL
+
+    return CLEAN_PAYMENTS_SQL, LATEST_SCORES_SQL
+
+
+_CP, _LS = _inputs_sql()
+
+# Reference SQL (DuckDB): headline statistics of clean payments.
+TRANSACTION_STATS_SQL = f"""
+SELECT count(*) AS rows,
+       count(fraud_pattern) AS fraud_rows,
+       CASE WHEN count(*) = 0 THEN 0.0 ELSE count(fraud_pattern) / count(*) END AS fraud_rate,
+       min("timestamp") AS first_timestamp, max("timestamp") AS last_timestamp,
+       round_even(avg(amount), 4) AS amount_mean, round_even(stddev_pop(amount), 4) AS amount_std,
+       round_even(min(amount), 2) AS amount_min, round_even(max(amount), 2) AS amount_max
+FROM ({_CP}) cp
+"""
+
+# Reference SQL (DuckDB): distinct channels, cities and currencies with counts.
+DISTINCT_VALUES_SQL = f"""
+WITH cp AS ({_CP})
+SELECT 'channel' AS column_name, channel AS value, count(*) AS rows FROM cp GROUP BY channel
+UNION ALL
+SELECT 'location_city', location_city, count(*) FROM cp GROUP BY location_city
+UNION ALL
+SELECT 'currency', currency, count(*) FROM cp GROUP BY currency
+"""
+
+# Reference SQL (DuckDB): latest scores per stored band and per stored decision.
+SCORE_DISTRIBUTION_SQL = f"""
+WITH ls AS ({_LS})
+SELECT 'risk_band' AS dimension, risk_band AS value, count(*) AS rows FROM ls GROUP BY risk_band
+UNION ALL
+SELECT 'decision', decision, count(*) FROM ls GROUP BY decision
+"""
+
+# Reference SQL (DuckDB): summary of latest non-NaN scores.
+SCORE_STATS_SQL = f"""
+WITH ls AS ({_LS}),
+v AS (SELECT fraud_score FROM ls WHERE lower(CAST(fraud_score AS VARCHAR)) <> 'nan')
+SELECT (SELECT count(*) FROM v) AS rows,
+       (SELECT count(*) FROM ls WHERE lower(CAST(fraud_score AS VARCHAR)) = 'nan') AS nan_rows,
+       avg(fraud_score) AS score_mean, stddev_pop(fraud_score) AS score_std,
+       min(fraud_score) AS score_min, max(fraud_score) AS score_max,
+       quantile_cont(fraud_score, 0.95) AS score_p95
+FROM v
+"""

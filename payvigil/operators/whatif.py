@@ -157,3 +157,97 @@ def attach_lookahead(
     return features.join(future, "transaction_id", "left").select(
         *FEATURE_COLUMNS, F.coalesce(F.col("future_fraud_count"), F.lit(0).cast("long")).alias("future_fraud_count")
     )
+
+
+def _ctes() -> tuple[str, str, str]:
+    from payvigil.operators.cleaning import CLEAN_LABELS_SQL, CLEAN_PAYMENTS_SQL
+    from payvigil.operators.features import FEATURES_SQL
+
+    return CLEAN_PAYMENTS_SQL, CLEAN_LABELS_SQL, FEATURES_SQL
+
+
+_CP, _CL, _FE = _ctes()
+
+
+def _h(text: str) -> str:
+    return f"(('0x' || substr(md5({text}), 1, 8))::BIGINT / 4294967296.0)"
+
+
+# Reference SQL (DuckDB): payments of the last 3 days before the newest event.
+RECENT_BY_AGE_SQL = f"""
+SELECT transaction_id, "timestamp" FROM ({_CP}) cp
+WHERE "timestamp" >= (SELECT max("timestamp") FROM ({_CP}) x) - INTERVAL 3 DAY
+"""
+
+# Reference SQL (DuckDB): payments at or after the 0.8 quantile of event seconds.
+RECENT_BY_QUANTILE_SQL = f"""
+SELECT transaction_id, "timestamp" FROM ({_CP}) cp
+WHERE epoch("timestamp") >= (SELECT quantile_cont(epoch("timestamp"), 0.8) FROM ({_CP}) x)
+"""
+
+# Reference SQL (DuckDB): half of the verdicts moved 7 to 14 days later (seed 42).
+DELAY_LABELS_SQL = f"""
+WITH r AS (
+    SELECT *, row_number() OVER (ORDER BY {_h("'42:' || transaction_id")}, transaction_id) - 1 AS pos,
+           count(*) OVER () AS n
+    FROM ({_CL}) cl
+), a AS (
+    SELECT *, CASE WHEN pos < greatest(1, n // 2) THEN 7 + 7 * {_h("'days:42:' || transaction_id")} ELSE 0.0 END
+                  AS added_days
+    FROM r
+)
+SELECT transaction_id,
+       label_timestamp + to_seconds(CAST(floor(added_days * 86400) AS BIGINT)) AS label_timestamp,
+       is_fraud, label_source, label_delay_hours + added_days * 24 AS label_delay_hours, is_mature, added_days
+FROM a
+"""
+
+# Reference SQL (DuckDB): features of the last 3 days made stale.
+STALE_FEATURES_SQL = f"""
+SELECT fe.transaction_id,
+       CASE WHEN s.transaction_id IS NULL THEN fe.feature_timestamp ELSE s."timestamp" - INTERVAL 3 DAY END AS feature_timestamp,
+       CASE WHEN s.transaction_id IS NULL THEN fe.user_txn_count_1h ELSE 0 END AS user_txn_count_1h,
+       CASE WHEN s.transaction_id IS NULL THEN fe.user_txn_count_24h ELSE 0 END AS user_txn_count_24h,
+       CASE WHEN s.transaction_id IS NULL THEN fe.user_avg_amount_7d ELSE 0.0 END AS user_avg_amount_7d,
+       CASE WHEN s.transaction_id IS NULL THEN fe.user_amount_zscore_7d ELSE 0.0 END AS user_amount_zscore_7d,
+       CASE WHEN s.transaction_id IS NULL THEN fe.user_unique_merchants_24h ELSE 0 END AS user_unique_merchants_24h,
+       CASE WHEN s.transaction_id IS NULL THEN fe.merchant_txn_count_1h ELSE 0 END AS merchant_txn_count_1h,
+       CASE WHEN s.transaction_id IS NULL THEN fe.device_user_count_24h ELSE 0 END AS device_user_count_24h,
+       CASE WHEN s.transaction_id IS NULL THEN fe.is_new_device_for_user ELSE 1 END AS is_new_device_for_user,
+       CASE WHEN s.transaction_id IS NULL THEN fe.city_change_flag_24h ELSE 1 END AS city_change_flag_24h,
+       fe.amount, fe.hour_of_day, fe.is_weekend, fe.is_international,
+       CASE WHEN s.transaction_id IS NULL THEN 0 ELSE 1 END AS stale
+FROM ({_FE}) fe LEFT JOIN ({RECENT_BY_AGE_SQL}) s USING (transaction_id)
+"""
+
+# Reference SQL (DuckDB): recent amounts and velocity features inflated (multiplier 10).
+SHIFT_AMOUNTS_SQL = f"""
+SELECT fe.transaction_id, fe.feature_timestamp,
+       fe.user_txn_count_1h + CASE WHEN s.transaction_id IS NULL THEN 0 ELSE 2 END AS user_txn_count_1h,
+       fe.user_txn_count_24h + CASE WHEN s.transaction_id IS NULL THEN 0 ELSE 4 END AS user_txn_count_24h,
+       fe.user_avg_amount_7d * CASE WHEN s.transaction_id IS NULL THEN 1.0 ELSE 10.0 END AS user_avg_amount_7d,
+       fe.user_amount_zscore_7d + CASE WHEN s.transaction_id IS NULL THEN 0.0 ELSE 4.0 END AS user_amount_zscore_7d,
+       fe.user_unique_merchants_24h + CASE WHEN s.transaction_id IS NULL THEN 0 ELSE 1 END AS user_unique_merchants_24h,
+       fe.merchant_txn_count_1h + CASE WHEN s.transaction_id IS NULL THEN 0 ELSE 2 END AS merchant_txn_count_1h,
+       fe.device_user_count_24h, fe.is_new_device_for_user, fe.city_change_flag_24h,
+       fe.amount * CASE WHEN s.transaction_id IS NULL THEN 1.0 ELSE 10.0 END AS amount,
+       fe.hour_of_day, fe.is_weekend, fe.is_international,
+       CASE WHEN s.transaction_id IS NULL THEN 0 ELSE 1 END AS shifted
+FROM ({_FE}) fe LEFT JOIN ({RECENT_BY_QUANTILE_SQL}) s USING (transaction_id)
+"""
+
+# Reference SQL (DuckDB): features plus each labeled payment's count of the user's later fraud.
+ATTACH_LOOKAHEAD_SQL = f"""
+WITH j AS (
+    SELECT cp.transaction_id, cp.user_id, cp."timestamp", cl.is_fraud
+    FROM ({_CP}) cp LEFT JOIN ({_CL}) cl USING (transaction_id)
+), f AS (
+    SELECT a.transaction_id,
+           CASE WHEN a.is_fraud IS NULL THEN 0 ELSE
+             (SELECT count(*) FROM j b WHERE b.user_id = a.user_id AND b.is_fraud = 1
+                AND (b."timestamp" > a."timestamp" OR (b."timestamp" = a."timestamp" AND b.transaction_id > a.transaction_id)))
+           END AS future_fraud_count
+    FROM j a
+)
+SELECT fe.*, f.future_fraud_count FROM ({_FE}) fe JOIN f USING (transaction_id)
+"""
