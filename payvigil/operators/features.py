@@ -15,9 +15,12 @@ Per payment, from the history strictly before it in event order
   another city (case-insensitive); 0 on the first payment;
 * amount, hour_of_day, is_weekend, is_international from the payment itself.
 
-``feature_timestamp`` equals the event time. The plan has one exchange per
-key (user, merchant, device) for the sliding frames, plus small aggregate
-tables for the all-history flags; no self-join and no Python.
+``feature_timestamp`` equals the event time. User features use sliding
+frames on (user, time bucket) partitions; the merchant count and the
+device's distinct users use linear enter/leave sweeps, so a merchant or a
+shared device with a large share of all payments costs linear time; the
+all-history flags use small per-bucket aggregate tables. No self-join and no
+Python.
 """
 
 from __future__ import annotations
@@ -42,8 +45,15 @@ def build_features(
     merchant_bucket_seconds: int = 2 * HOUR,
     device_bucket_seconds: int = 2 * DAY,
     history_bucket_seconds: int = WEEK,
+    strategy: str = "sweep",
 ) -> DataFrame:
-    """Features of every row of ``payments`` (clean payments: whole-second times, no null keys)."""
+    """Features of every row of ``payments`` (clean payments: whole-second times, no null keys).
+
+    ``strategy`` picks how the merchant count and the device's distinct users
+    are computed: ``sweep`` (linear in rows, safe for a merchant or shared
+    device that holds a large share of all payments) or ``frames`` (Spark
+    sliding frames, whose cost per row is the frame size).
+    """
     base = payments.select(
         "transaction_id",
         "user_id",
@@ -74,18 +84,28 @@ def build_features(
         },
         bucket_seconds=user_bucket_seconds,
     )
-    merchant = windows.trailing_aggregates(
-        user,
-        "merchant_id",
-        {HOUR: {"merchant_txn_count_1h": _count}},
-        bucket_seconds=merchant_bucket_seconds,
-    )
-    device = windows.trailing_aggregates(
-        merchant,
-        "device_id",
-        {DAY: {"_d_users": lambda w: F.size(F.collect_set("user_id").over(w))}},
-        bucket_seconds=device_bucket_seconds,
-    )
+    if strategy == "sweep":
+        merchant = windows.sweep_prior_count(
+            user, "merchant_id", HOUR, "merchant_txn_count_1h", bucket_seconds=merchant_bucket_seconds
+        )
+        device = windows.sweep_prior_count(
+            merchant, "device_id", DAY, "_d_users", distinct="user_id", bucket_seconds=device_bucket_seconds
+        )
+    elif strategy == "frames":
+        merchant = windows.trailing_aggregates(
+            user,
+            "merchant_id",
+            {HOUR: {"merchant_txn_count_1h": _count}},
+            bucket_seconds=merchant_bucket_seconds,
+        )
+        device = windows.trailing_aggregates(
+            merchant,
+            "device_id",
+            {DAY: {"_d_users": lambda w: F.size(F.collect_set("user_id").over(w))}},
+            bucket_seconds=device_bucket_seconds,
+        )
+    else:
+        raise ValueError(f"unknown strategy {strategy!r}")
     with_pairs = windows.prior_totals(
         device,
         ["user_id", "device_id"],

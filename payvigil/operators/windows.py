@@ -68,23 +68,23 @@ def trailing_aggregates(
     return work.where("_orig").drop("_home", "_bk", "_orig", "_ord")
 
 
-def prior_totals(
+def running_totals(
     df: DataFrame,
     keys: Sequence[str],
+    bucket: Column,
+    order: Sequence[str],
     values: Mapping[str, Column],
-    sec: str = "_sec",
-    tie: str = "transaction_id",
-    bucket_seconds: int = 86400,
+    inclusive: bool = True,
 ) -> DataFrame:
-    """Add, per row, totals of ``values`` over all earlier rows (event order) with the same keys.
+    """Add running totals of ``values`` per ``keys`` in ``order`` (ascending, a total order).
 
-    No time limit. A key's rows are split by time bucket; bucket totals get
-    running offsets on a small table and rows add their in-bucket running
-    sums, so no task holds the full history of a hot key.
+    ``bucket`` must never decrease along ``order`` (a time bucket of the
+    leading sort key). Bucket totals get running offsets on a small table and
+    rows add their in-bucket running sums, so a key with a large share of all
+    rows is spread over many tasks. ``inclusive`` counts the row itself.
     """
     keys = list(keys)
-    b = F.floor(F.col(sec) / F.lit(int(bucket_seconds))).cast("long")
-    work = df.withColumn("_bk", b)
+    work = df.withColumn("_bk", bucket)
     for name, expr in values.items():
         work = work.withColumn(f"_v_{name}", expr)
     totals = work.groupBy(*keys, "_bk").agg(*[F.sum(f"_v_{n}").alias(f"_s_{n}") for n in values])
@@ -95,11 +95,8 @@ def prior_totals(
         *[F.coalesce(F.sum(f"_s_{n}").over(earlier), F.lit(0)).alias(f"_o_{n}") for n in values],
     )
     work = work.join(offsets, keys + ["_bk"], "inner")
-    within = (
-        Window.partitionBy(*keys, "_bk")
-        .orderBy(sec, tie)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    upper = Window.currentRow if inclusive else -1
+    within = Window.partitionBy(*keys, "_bk").orderBy(*order).rowsBetween(Window.unboundedPreceding, upper)
     out = work.withColumns(
         {
             n: F.col(f"_o_{n}") + F.coalesce(F.sum(f"_v_{n}").over(within), F.lit(0))
@@ -109,6 +106,105 @@ def prior_totals(
     return out.drop("_bk", *[f"_v_{n}" for n in values], *[f"_o_{n}" for n in values])
 
 
+def prior_totals(
+    df: DataFrame,
+    keys: Sequence[str],
+    values: Mapping[str, Column],
+    sec: str = "_sec",
+    tie: str = "transaction_id",
+    bucket_seconds: int = 86400,
+) -> DataFrame:
+    """Add, per row, totals of ``values`` over all earlier rows (event order) with the same keys.
+
+    No time limit; time buckets split a hot key (see ``running_totals``).
+    """
+    bucket = F.floor(F.col(sec) / F.lit(int(bucket_seconds))).cast("long")
+    return running_totals(df, keys, bucket, [sec, tie], values, inclusive=False)
+
+
+def next_value(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    out: str,
+    sec: str = "_sec",
+    tie: str = "transaction_id",
+    bucket_seconds: int = 86400,
+) -> DataFrame:
+    """Add ``out``: ``value`` of the next row with the same keys in event order (null for the last)."""
+    keys = list(keys)
+    b = F.floor(F.col(sec) / F.lit(int(bucket_seconds))).cast("long")
+    work = df.withColumn("_bk", b)
+    first = work.groupBy(*keys, "_bk").agg(
+        F.min_by(F.col(value), F.struct(F.col(sec), F.col(tie))).alias("_first")
+    )
+    next_bucket = first.select(
+        *keys,
+        "_bk",
+        F.lead("_first").over(Window.partitionBy(*keys).orderBy("_bk")).alias("_next_bucket"),
+    )
+    work = work.join(next_bucket, keys + ["_bk"], "inner")
+    within = Window.partitionBy(*keys, "_bk").orderBy(sec, tie)
+    last_in_bucket = F.lead(F.lit(1)).over(within).isNull()
+    result = work.withColumn(
+        out, F.when(last_in_bucket, F.col("_next_bucket")).otherwise(F.lead(value).over(within))
+    )
+    return result.drop("_bk", "_next_bucket")
+
+
+def with_event_ord(df: DataFrame, key: str, sec: str = "_sec", tie: str = "transaction_id", out: str = "_ord") -> DataFrame:
+    """``sec * M + seq`` with ``seq`` the position by id among rows of the same key and second."""
+    w = Window.partitionBy(key, sec).orderBy(tie)
+    return df.withColumn(out, F.col(sec) * F.lit(M) + F.row_number().over(w) - 1)
+
+
+def sweep_prior_count(
+    df: DataFrame,
+    key: str,
+    width: int,
+    out: str,
+    distinct: str | None = None,
+    sec: str = "_sec",
+    tie: str = "transaction_id",
+    bucket_seconds: int = 86400,
+) -> DataFrame:
+    """Count (or count distinct ``distinct`` values) over ``prior(key, width)`` in linear time.
+
+    Each row y enters the frame of the rows after it and leaves once it is
+    more than ``width`` old; for a distinct count it also leaves when the same
+    value appears again (that later row represents the value from then on).
+    With doubled order keys (enter at ``2 * (ord + 1)``, leave after
+    ``2 * last + 1``, probe at ``2 * ord``) a running sum per key gives every
+    row its count. Unlike a sliding frame, whose cost per row is the frame
+    size, this stays linear for a key holding a large share of all rows, and
+    the running sum is split by time bucket.
+    """
+    reach = int(width) * M + _HALF
+    base = with_event_ord(df, key, sec, tie)
+    last = F.col("_ord") + F.lit(reach)
+    if distinct is not None:
+        base = next_value(
+            base.withColumn("_ord_copy", F.col("_ord")), [key, distinct], "_ord_copy", "_next_same", sec, tie,
+            bucket_seconds,
+        ).drop("_ord_copy")
+        last = F.when(F.col("_next_same").isNotNull(), F.least(last, F.col("_next_same"))).otherwise(last)
+    events = base.select(
+        key,
+        F.explode(
+            F.array(
+                F.struct((F.col("_ord") * 2).alias("_key"), F.lit(1).alias("_kind"), F.lit(0).cast("long").alias("_d")),
+                F.struct(((F.col("_ord") + 1) * 2).alias("_key"), F.lit(0).alias("_kind"), F.lit(1).cast("long").alias("_d")),
+                F.struct((last * 2 + 1).alias("_key"), F.lit(0).alias("_kind"), F.lit(-1).cast("long").alias("_d")),
+            )
+        ).alias("_e"),
+        tie,
+    ).select(key, tie, "_e.*")
+    bucket = F.floor(F.col("_key") / F.lit(2 * M * int(bucket_seconds))).cast("long")
+    swept = running_totals(events, [key], bucket, ["_key", "_kind", tie], {"_n": F.col("_d")})
+    counts = swept.where(F.col("_kind") == 1).select(tie, F.col("_n").cast("long").alias(out))
+    return df.join(counts, tie)
+
+
 def previous_value(
     df: DataFrame,
     key: str,

@@ -77,6 +77,13 @@ def test_features_ignore_input_order_and_partitioning(spark, data_dir):
     assert_same(b, a, "transaction_id")
 
 
+def test_sweep_and_frames_agree(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    clean = cleaning.clean_payments(raw.read_payments(spark, folder))
+    a = features.build_features(clean, strategy="frames").toPandas()
+    assert_same(features.build_features(clean, strategy="sweep"), a, "transaction_id")
+
+
 def test_small_buckets_give_the_same_features(spark, data_dir):
     # Narrower time buckets split busy keys over more tasks; results must not change.
     folder = f"{data_dir}/sf0.001"
