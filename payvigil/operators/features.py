@@ -39,20 +39,31 @@ def _count(w):
     return F.count(F.lit(1)).over(w)
 
 
+def _busiest(base: DataFrame) -> dict[str, int]:
+    """Rows of the busiest merchant hour and device day (two small aggregates, one row back)."""
+    per_merchant = base.groupBy("merchant_id", F.floor(F.col("_sec") / HOUR)).agg(F.count(F.lit(1)).alias("n"))
+    per_device = base.groupBy("device_id", F.floor(F.col("_sec") / DAY)).agg(F.count(F.lit(1)).alias("n"))
+    row = per_merchant.agg(F.max("n").alias("merchant")).crossJoin(per_device.agg(F.max("n").alias("device"))).first()
+    return {"merchant": row["merchant"] or 0, "device": row["device"] or 0}
+
+
 def build_features(
     payments: DataFrame,
     user_bucket_seconds: int = 2 * WEEK,
     merchant_bucket_seconds: int = 2 * HOUR,
     device_bucket_seconds: int = 2 * DAY,
     history_bucket_seconds: int = WEEK,
-    strategy: str = "sweep",
+    strategy: str = "auto",
+    busy_threshold: int = 20000,
 ) -> DataFrame:
     """Features of every row of ``payments`` (clean payments: whole-second times, no null keys).
 
     ``strategy`` picks how the merchant count and the device's distinct users
     are computed: ``sweep`` (linear in rows, safe for a merchant or shared
     device that holds a large share of all payments) or ``frames`` (Spark
-    sliding frames, whose cost per row is the frame size).
+    sliding frames, whose cost per row is the frame size). ``auto`` measures
+    the busiest merchant hour and device day with one small aggregate and
+    sweeps only a key group where that exceeds ``busy_threshold`` rows.
     """
     base = payments.select(
         "transaction_id",
@@ -84,28 +95,35 @@ def build_features(
         },
         bucket_seconds=user_bucket_seconds,
     )
-    if strategy == "sweep":
+    if strategy not in ("auto", "sweep", "frames"):
+        raise ValueError(f"unknown strategy {strategy!r}")
+    sweep_merchant = sweep_device = strategy == "sweep"
+    if strategy == "auto":
+        busiest = _busiest(base)
+        sweep_merchant = busiest["merchant"] > busy_threshold
+        sweep_device = busiest["device"] > busy_threshold
+    if sweep_merchant:
         merchant = windows.sweep_prior_count(
             user, "merchant_id", HOUR, "merchant_txn_count_1h", bucket_seconds=merchant_bucket_seconds
         )
-        device = windows.sweep_prior_count(
-            merchant, "device_id", DAY, "_d_users", distinct="user_id", bucket_seconds=device_bucket_seconds
-        )
-    elif strategy == "frames":
+    else:
         merchant = windows.trailing_aggregates(
             user,
             "merchant_id",
             {HOUR: {"merchant_txn_count_1h": _count}},
             bucket_seconds=merchant_bucket_seconds,
         )
+    if sweep_device:
+        device = windows.sweep_prior_count(
+            merchant, "device_id", DAY, "_d_users", distinct="user_id", bucket_seconds=device_bucket_seconds
+        )
+    else:
         device = windows.trailing_aggregates(
             merchant,
             "device_id",
             {DAY: {"_d_users": lambda w: F.size(F.collect_set("user_id").over(w))}},
             bucket_seconds=device_bucket_seconds,
         )
-    else:
-        raise ValueError(f"unknown strategy {strategy!r}")
     with_pairs = windows.prior_totals(
         device,
         ["user_id", "device_id"],

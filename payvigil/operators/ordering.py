@@ -78,9 +78,14 @@ def ordered_prefix(
     buckets: int = 128,
     accuracy: int = 20000,
     checkpoint: bool = True,
+    totals: bool = False,
 ) -> DataFrame:
     """Add a zero-based ``position_col`` in ``order`` (per group) and inclusive running sums.
 
+    With ``totals`` the group's row count (``_total_rows``) and the group
+    total of each sum (``_total_<name>``) are added too, taken from the small
+    bucket table, so callers need no second pass over the input.
+
     ``order`` must be a total order (end with a unique key). Keys are numeric,
     timestamps or text; the second key splits runs of equal first keys. ``sums`` maps output names to numeric expressions whose
     running totals, in order and including the row itself, are added.
@@ -120,16 +125,23 @@ def ordered_prefix(
         work = work.withColumn(f"_v_{name}", expr)
 
     bucket_keys = group_cols + ["_b1", "_b2"]
-    totals = work.groupBy(*bucket_keys).agg(
+    bucket_totals = work.groupBy(*bucket_keys).agg(
         F.count(F.lit(1)).alias("_n"), *[F.sum(f"_v_{n}").alias(f"_s_{n}") for n in sums]
     )
     before = Window.partitionBy(*group_cols).orderBy("_b1", "_b2").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    offsets = totals.select(
+    whole = Window.partitionBy(*group_cols)
+    extra = []
+    if totals:
+        extra = [F.sum("_n").over(whole).alias("_total_rows")] + [
+            F.sum(f"_s_{n}").over(whole).alias(f"_total_{n}") for n in sums
+        ]
+    offsets = bucket_totals.select(
         *bucket_keys,
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n"),
         *[F.sum(f"_s_{n}").over(before).alias(f"_off_{n}") for n in sums],
+        *extra,
     )
     work = work.join(offsets, bucket_keys, "inner")
 

@@ -52,10 +52,8 @@ def delay_labels(labels: DataFrame, seed: int = 42) -> DataFrame:
     base = labels.select(
         "transaction_id", "label_timestamp", "is_fraud", "label_source", "label_delay_hours", "is_mature"
     ).withColumn("_r", hashing.keyed_unit_hash(f"{seed}:", "transaction_id"))
-    ranked = ordered_prefix(base, [("_r", True), ("transaction_id", True)], position_col="_pos")
-    n = base.agg(F.count(F.lit(1)).alias("_n"))
-    ranked = ranked.crossJoin(F.broadcast(n))
-    picked = F.col("_pos") < F.greatest(F.lit(1), F.floor(F.col("_n") / 2))
+    ranked = ordered_prefix(base, [("_r", True), ("transaction_id", True)], position_col="_pos", totals=True)
+    picked = F.col("_pos") < F.greatest(F.lit(1), F.floor(F.col("_total_rows") / 2))
     added = F.when(
         picked, F.lit(7.0) + F.lit(7.0) * hashing.keyed_unit_hash(f"days:{seed}:", "transaction_id")
     ).otherwise(F.lit(0.0))

@@ -26,7 +26,7 @@ from payvigil.operators import (
     whatif,
 )
 from payvigil.operators.features import FEATURE_COLUMNS
-from payvigil.operators.ordering import ordered_prefix
+from payvigil.operators.ordering import materialize, ordered_prefix
 from payvigil.plans import jobs
 from payvigil.session import job_root
 from payvigil.settings import DEFAULTS, FEATURE_NAMES
@@ -62,8 +62,10 @@ class Feeds:
     def profiles(self) -> DataFrame:
         return cleaning.current_merchant_profiles(self.raw("merchant_profiles"))
 
-    def features(self, payments: DataFrame | None = None) -> DataFrame:
-        return features.build_features(payments if payments is not None else self.payments())
+    def features(self, payments: DataFrame | None = None, reuse: bool = False) -> DataFrame:
+        """Features of the clean payments; ``reuse`` checkpoints them for plans with several branches."""
+        feats = features.build_features(payments if payments is not None else self.payments())
+        return materialize(feats) if reuse else feats
 
 
 def _store(spark: SparkSession, name: str) -> TableStore:
@@ -333,7 +335,7 @@ def monitoring_snapshot(spark: SparkSession, feeds_dir: str) -> DataFrame:
     payments = f.payments()
     latest = f.latest_scores()
     perf = monitoring.performance_report(latest, f.labels(payments), payments)
-    return monitoring.monitoring_snapshot(perf, monitoring.score_drift(latest), monitoring.feature_drift(f.features(payments)))
+    return monitoring.monitoring_snapshot(perf, monitoring.score_drift(latest), monitoring.feature_drift(f.features(payments, reuse=True)))
 
 
 def merchant_fraud_rate_30d(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -380,7 +382,7 @@ def heuristic_score(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def alert_budget_flags(spark: SparkSession, feeds_dir: str, rate: float = 0.02) -> DataFrame:
     f = Feeds(spark, feeds_dir)
     payments = f.payments()
-    feats = f.features(payments)
+    feats = f.features(payments, reuse=True)
     first = rules.first_merchant_flag(payments)
     heur = rules.heuristic_score(payments, feats, first, f.profiles())
     pats = rules.rule_pattern(payments, feats, first)
@@ -453,7 +455,7 @@ def backtest_label_delay(spark: SparkSession, feeds_dir: str, seed: int = 42) ->
 def backtest_feature_lag(spark: SparkSession, feeds_dir: str, lag_days: int = 3) -> DataFrame:
     f = Feeds(spark, feeds_dir)
     payments = f.payments()
-    feats = f.features(payments)
+    feats = f.features(payments, reuse=True)
     lagged = whatif.stale_features(feats, payments, lag_days)
 
     def scenario(name: str, fr: DataFrame, changed) -> DataFrame:
@@ -471,7 +473,7 @@ def backtest_feature_lag(spark: SparkSession, feeds_dir: str, lag_days: int = 3)
 def backtest_distribution_shift(spark: SparkSession, feeds_dir: str, multiplier: float = 10.0) -> DataFrame:
     f = Feeds(spark, feeds_dir)
     payments = f.payments()
-    feats = f.features(payments)
+    feats = f.features(payments, reuse=True)
     shifted, _ = whatif.shift_amounts(feats, payments, multiplier)
     base = monitoring.feature_drift(feats).select("feature", F.col("psi").alias("psi_baseline"))
     moved = monitoring.feature_drift(shifted.drop("shifted")).select("feature", F.col("psi").alias("psi_shifted"))
