@@ -166,47 +166,81 @@ def exact_percentiles(
     qs: Sequence[float],
     group_cols: Sequence[str] = (),
     prefix: str = "p",
+    buckets: int = 128,
+    accuracy: int = 20000,
 ) -> DataFrame:
     """Exact percentiles with linear interpolation between order statistics.
 
-    Rows are numbered in value order (``ordered_prefix``), then only the two
-    order statistics around each requested rank are kept, so no task ever
-    holds all values. Returns one row per group with ``n`` and one column per
-    q named ``{prefix}_{i}`` in the order of ``qs``. Null values are ignored.
+    Approximate quantiles cut each group's values into ordered buckets (a
+    value equal to a cut point gets a bucket of its own); a small table of
+    bucket sizes and offsets tells which bucket holds each wanted rank. A
+    bucket of one repeated value gives its value directly; only the other
+    wanted buckets (at most two per requested q) are sorted, so no task ever
+    holds all values and most rows are never sorted. Returns one row per group
+    with ``n`` and one column per q named ``{prefix}_{i}`` in the order of
+    ``qs``. Null values are ignored.
     """
     group_cols = list(group_cols)
-    vals = df.select(*group_cols, value_col).where(F.col(value_col).isNotNull())
-    vals = materialize(vals.withColumn("_tie", F.monotonically_increasing_id()))
-    counts = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"))
-    ranked = ordered_prefix(
-        vals, [(value_col, True), ("_tie", True)], group_cols, position_col="_pos", checkpoint=False
+    keys = group_cols or ["_all"]
+    vals = df.select(*group_cols, F.col(value_col).alias("_v")).where(F.col("_v").isNotNull())
+    if not group_cols:
+        vals = vals.withColumn("_all", F.lit(0))
+    # Read three times: for the cut points, the bucket sizes and the wanted buckets.
+    vals = materialize(vals.withColumn("_k", F.col("_v").cast("double")))
+    cut_qs = [i / buckets for i in range(1, buckets)]
+    cuts = vals.groupBy(*keys).agg(F.array_distinct(F.percentile_approx("_k", cut_qs, accuracy)).alias("_c"))
+    # One row per group; Spark broadcasts it when its measured size allows.
+    work = vals.join(cuts, keys, "left")
+    work = work.withColumn(
+        "_b", _bucket_of(F.col("_k"), F.coalesce(F.col("_c"), F.array().cast("array<double>")))
+    ).drop("_c", "_k")
+    sizes = work.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_vmin"))
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        *keys,
+        "_b",
+        "_n",
+        "_vmin",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
+        F.sum("_n").over(Window.partitionBy(*keys)).alias("n"),
     )
-    # Per group: the two order statistics around each rank and the interpolation weight.
-    spec_cols = []
-    needed = []
+    # The wanted ranks of each group: both order statistics around each q.
+    wanted = []
     for i, q in enumerate(qs):
         rank = (F.col("n") - 1).cast("double") * F.lit(float(q))
-        spec_cols += [
-            F.floor(rank).cast("long").alias(f"_lo{i}"),
-            F.ceil(rank).cast("long").alias(f"_hi{i}"),
-            (rank - F.floor(rank)).alias(f"_fr{i}"),
-        ]
-        needed += [F.col(f"_lo{i}"), F.col(f"_hi{i}")]
-    spec = counts.select(*group_cols, "n", *spec_cols)
-    spec = spec.withColumn("_need", F.array(*needed))
-    if group_cols:
-        ranked = ranked.join(spec, group_cols, "inner")
-    else:
-        ranked = ranked.crossJoin(F.broadcast(spec))
-    picked = ranked.where(F.array_contains(F.col("_need"), F.col("_pos")))
+        for side, r in (("lo", F.floor(rank)), ("hi", F.ceil(rank))):
+            wanted.append(
+                F.struct(
+                    F.lit(i).alias("_q"),
+                    F.lit(side).alias("_side"),
+                    r.cast("long").alias("_rank"),
+                    (rank - F.floor(rank)).alias("_fr"),
+                )
+            )
+    ranks = offsets.select(*keys, "n").distinct().select(*keys, "n", F.explode(F.array(*wanted)).alias("_w"))
+    ranks = ranks.select(*keys, "n", "_w.*")
+    located = ranks.join(offsets.drop("n"), keys).where(
+        (F.col("_rank") >= F.col("_off")) & (F.col("_rank") < F.col("_off") + F.col("_n"))
+    )
+    single = (F.col("_b") % 2 == 1) | (F.col("_n") == 1)
+    direct = located.where(single).select(*keys, "n", "_q", "_side", "_fr", F.col("_vmin").alias("_val"))
+    to_sort = located.where(~single).select(*keys, "_b", "n", "_q", "_side", "_fr", (F.col("_rank") - F.col("_off")).alias("_local"))
+    sorted_rows = work.join(to_sort.select(*keys, "_b").distinct(), keys + ["_b"], "left_semi").withColumn(
+        "_local", (F.row_number().over(Window.partitionBy(*keys, "_b").orderBy("_v")) - 1).cast("long")
+    )
+    picked = sorted_rows.join(to_sort, keys + ["_b", "_local"]).select(
+        *keys, "n", "_q", "_side", "_fr", F.col("_v").alias("_val")
+    )
+    found = direct.unionByName(picked)
     aggs = []
     for i, _ in enumerate(qs):
-        vlo = F.max(F.when(F.col("_pos") == F.col(f"_lo{i}"), F.col(value_col)))
-        vhi = F.max(F.when(F.col("_pos") == F.col(f"_hi{i}"), F.col(value_col)))
-        fr = F.max(F.col(f"_fr{i}"))
+        this = F.col("_q") == i
+        vlo = F.max(F.when(this & (F.col("_side") == "lo"), F.col("_val")))
+        vhi = F.max(F.when(this & (F.col("_side") == "hi"), F.col("_val")))
+        fr = F.max(F.when(this, F.col("_fr")))
         aggs.append((vlo + (vhi - vlo) * fr).alias(f"{prefix}_{i}"))
-    result = picked.groupBy(*group_cols, "n").agg(*aggs)
-    return result
+    result = found.groupBy(*keys, "n").agg(*aggs)
+    return result.drop("_all") if not group_cols else result
 
 
 def _event_positions_sql() -> str:

@@ -39,3 +39,24 @@ def test_exact_percentiles_match_numpy(spark):
     row = exact_percentiles(df, "v", qs).collect()[0]
     for i, q in enumerate(qs):
         assert abs(row[f"p_{i}"] - np.percentile(vals, q * 100)) < 1e-12
+
+
+def test_grouped_exact_percentiles_with_ties_and_tiny_groups(spark):
+    rng = np.random.default_rng(17)
+    # Made-up groups: one mostly a single repeated value, one of a single row,
+    # one of integers with many ties, one of spread-out values.
+    parts = {
+        "repeated": np.where(rng.random(900) < 0.7, 2.5, rng.normal(size=900)),
+        "single": np.array([7.0]),
+        "ties": rng.integers(0, 5, 400).astype(float),
+        "spread": rng.exponential(size=1500),
+    }
+    pdf = pd.concat([pd.DataFrame({"g": g, "v": v}) for g, v in parts.items()], ignore_index=True)
+    qs = [0.0, 0.05, 0.5, 0.7, 0.95, 1.0]
+    for buckets in (4, 128):
+        got = {r["g"]: r for r in exact_percentiles(spark.createDataFrame(pdf), "v", qs, ["g"], buckets=buckets).collect()}
+        assert set(got) == set(parts)
+        for g, v in parts.items():
+            assert got[g]["n"] == len(v)
+            for i, q in enumerate(qs):
+                assert abs(got[g][f"p_{i}"] - np.percentile(v, q * 100)) < 1e-12, (g, q, buckets)
