@@ -48,10 +48,13 @@ def _numeric_key(df: DataFrame, name: str, ascending: bool) -> Column:
 
 
 def _bucket_of(value: Column, cuts: Column) -> Column:
-    """Monotone bucket index; values equal to a cut point get an odd bucket of their own."""
+    """Monotone bucket index; values equal to a cut point get an odd bucket of their own.
+
+    ``cuts`` are distinct, so the count at or below a value is the count below
+    it plus one when it is a cut point (a compiled ``array_contains`` scan).
+    """
     below = F.size(F.filter(cuts, lambda c: c < value))
-    at_or_below = F.size(F.filter(cuts, lambda c: c <= value))
-    return (below + at_or_below).cast("int")
+    return (below * 2 + F.when(F.array_contains(cuts, value), 1).otherwise(0)).cast("int")
 
 
 def _is_numeric(df: DataFrame, name: str) -> bool:
