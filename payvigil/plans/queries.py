@@ -28,7 +28,7 @@ from payvigil.operators import (
 from payvigil.operators.features import FEATURE_COLUMNS
 from payvigil.operators.ordering import materialize, ordered_prefix
 from payvigil.plans import jobs
-from payvigil.session import job_root
+from payvigil.session import run_root
 from payvigil.settings import DEFAULTS, FEATURE_NAMES
 from payvigil.sources import models as model_io
 from payvigil.sources import raw, schemas
@@ -69,7 +69,7 @@ class Feeds:
 
 
 def _store(spark: SparkSession, name: str) -> TableStore:
-    return TableStore(spark, job_root(spark, name))
+    return TableStore(spark, run_root(spark, name))
 
 
 # Ingestion and stored tables -------------------------------------------------
@@ -580,7 +580,7 @@ def run_daily_batch(spark: SparkSession, feeds_dir: str, capacity: int = DEFAULT
                     batch_id: str = BATCH_ID) -> DataFrame:
     from payvigil.plans.pipeline import daily_batch
 
-    return daily_batch(spark, feeds_dir, job_root(spark, "run_daily_batch"), capacity, batch_id)
+    return daily_batch(spark, feeds_dir, run_root(spark, "run_daily_batch"), capacity, batch_id)
 
 
 # Streaming ---------------------------------------------------------------------------
@@ -599,7 +599,7 @@ def _feed_stream(spark: SparkSession, feeds_dir: str, name: str) -> DataFrame:
 def stream_ingest_payments(spark: SparkSession, feeds_dir: str) -> DataFrame:
     from payvigil.streaming import jobs as stream_jobs
 
-    root = job_root(spark, "stream_ingest_payments")
+    root = run_root(spark, "stream_ingest_payments")
     stream_jobs.ingest_payments_stream(spark, _feed_stream(spark, feeds_dir, "payments"), root).awaitTermination()
     return stream_jobs.clean_from_state(stream_jobs.payment_state(spark, root)).select(*CLEAN_COLUMNS)
 
@@ -607,7 +607,7 @@ def stream_ingest_payments(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def stream_label_join(spark: SparkSession, feeds_dir: str) -> DataFrame:
     from payvigil.streaming import jobs as stream_jobs
 
-    root = job_root(spark, "stream_label_join")
+    root = run_root(spark, "stream_label_join")
     stream_jobs.label_join_stream(
         spark, _feed_stream(spark, feeds_dir, "payments"), _feed_stream(spark, feeds_dir, "fraud_labels"), root
     ).awaitTermination()
@@ -626,7 +626,7 @@ def _arrivals(spark: SparkSession, feeds_dir: str, root: str) -> DataFrame:
 def stream_incremental_features(spark: SparkSession, feeds_dir: str) -> DataFrame:
     from payvigil.streaming import jobs as stream_jobs
 
-    root = job_root(spark, "stream_incremental_features")
+    root = run_root(spark, "stream_incremental_features")
     stream_jobs.arrival_features_stream(spark, _arrivals(spark, feeds_dir, root), root).awaitTermination()
     return stream_jobs.read_arrival_features(spark, root).select(*FEATURE_COLUMNS)
 
@@ -634,7 +634,7 @@ def stream_incremental_features(spark: SparkSession, feeds_dir: str) -> DataFram
 def stream_score_payments(spark: SparkSession, feeds_dir: str, version: str = DEFAULTS.scoring_version) -> DataFrame:
     from payvigil.streaming import jobs as stream_jobs
 
-    root = job_root(spark, "stream_score_payments")
+    root = run_root(spark, "stream_score_payments")
     stream_jobs.arrival_features_stream(spark, _arrivals(spark, feeds_dir, root), root).awaitTermination()
     weights = raw.read_model_weights(spark, feeds_dir)
     stream_jobs.score_stream(

@@ -1,8 +1,11 @@
-"""Session helpers: a configured SparkSession and the shared storage root."""
+"""Session helpers: a configured SparkSession, the shared storage root, shipped code."""
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -22,47 +25,52 @@ def build_session(app_name: str = "payvigil", master: str | None = None) -> Spar
     return builder.getOrCreate()
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The folder named in ``spark.checkpoint.dir``, the same for every application.
 
-    Stored tables, models and streaming checkpoints live below it. When the
-    setting is absent, a local-mode session (tests, a laptop) gets a fresh
-    temporary folder; any other master must name one.
+    Stored tables, models and streaming checkpoints live below it, beside the
+    random subfolder that Spark makes for each application's own checkpoints.
+    When the setting is absent, a local-mode session (tests, a laptop) gets one
+    temporary folder for its lifetime; any other master must name a folder.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if not current:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured:
-            sc.setCheckpointDir(configured)
-        elif sc.master.startswith("local"):
-            sc.setCheckpointDir(tempfile.mkdtemp(prefix="payvigil-"))
-        else:
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        current = sc.getCheckpointDir()
-    return current.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc.master.startswith("local") and not sc.master.startswith("local-cluster"):
+        root = _LOCAL_ROOTS.get(sc.applicationId)
+        if root is None:
+            root = _LOCAL_ROOTS[sc.applicationId] = tempfile.mkdtemp(prefix="payvigil-")
+    if not root:
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def job_root(spark: SparkSession, *parts: str) -> str:
-    """A folder for one job's stored tables below the shared root."""
+    """A stable folder for one job's stored tables below the shared root."""
     return "/".join([shared_root(spark), "payvigil", *parts])
 
 
-_SHIPPED: set[int] = set()
+def run_root(spark: SparkSession, name: str) -> str:
+    """A new folder for the tables of one run, so that no run sees another's."""
+    return job_root(spark, "runs", f"{name}-{uuid.uuid4().hex}")
+
+
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (once per SparkContext).
+    """Make this package importable by Python workers (once per application).
 
-    Grouped pandas functions are pickled by reference, so executors must be
-    able to import ``payvigil``; this zips the installed package and adds it
-    with ``addPyFile``, as ``--py-files`` would.
+    Functions given to pandas and Arrow operators are pickled by reference, so
+    executors must be able to import ``payvigil``; this zips the installed
+    package and adds it with ``addPyFile``, as ``--py-files`` would.
     """
-    import os
-    import zipfile
-
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     folder = tempfile.mkdtemp(prefix="payvigil-pkg-")
@@ -74,4 +82,4 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(base, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(archive)
-    _SHIPPED.add(id(sc))
+    _SHIPPED.add(sc.applicationId)
