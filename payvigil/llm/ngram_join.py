@@ -13,9 +13,10 @@ Words are looked up by their content. Those that no other set shares settle most
 documents at once: with ``k + 1`` of them, a document has no partner. Otherwise
 its rarest words are the ones joined. Equal sets are one class from the start.
 In each bucket all classes are first compared with the one that shares most
-words, which links large groups of near copies without trying all pairs; after
-that only pairs still in different components are compared. Every link counted
-is verified on the sets themselves.
+words, which links large groups of near copies without trying all pairs. After that
+only pairs still in different components are left, and of these only the ones
+whose short sketches of single parity bits differ in no more bits than their
+sets may. Every link counted is verified on the sets themselves.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ from payvigil.session import shared_root, ship_package
 
 #: Up to so many rows, a table of ids is broadcast; a larger one is joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
+PARITY_BITS = 1024
 
 
 def shingle_sets(texts: list[bytes], n: int) -> list[np.ndarray]:
@@ -52,6 +54,12 @@ def set_digest(shingles: np.ndarray) -> int:
     return int(mix(np.array([total]))[0].view(np.int64))
 
 
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """One bit for each class of hashes: whether the set holds an odd number of them."""
+    held = np.bincount((shingles >> np.uint64(54)).astype(np.int64), minlength=PARITY_BITS)
+    return np.packbits(held.astype(np.uint8) & 1).view(np.int64)
+
+
 class Bands:
     """How large sketches are, and how many of their words may differ, for a threshold in percent."""
 
@@ -88,29 +96,31 @@ class Bands:
 def _sketched(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """For each document and band: ``doc_id``, ``n_shingles``, ``digest``, ``odd`` band, ``spare`` words, ``keys``.
 
-    Exactly one row of each document is ``main``.
+    Exactly one row of each document is ``main``; it has the parity ``bits``.
     """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = Bands(percent)
         for batch in batches:
             rows = ([], [], [], [], [], [])
-            keys, ends = [], [0]
+            keys, ends, bits = [], [0], []
             for doc_id, shingles in zip(batch.column(0).to_pylist(), shingle_sets(column_texts(batch.column(1)), n), strict=True):
-                digest = set_digest(shingles)
+                digest, parity = set_digest(shingles), parity_bits(shingles).tolist()
                 found = bands.sketches(shingles) or [(-1, 0, np.zeros(0, np.int64))]
                 for i, (odd, spare, words) in enumerate(found):
                     for column, value in zip(rows, (doc_id, len(shingles), digest, i == 0, odd, spare), strict=True):
                         column.append(value)
+                    bits.append(parity if i == 0 else None)
                     keys.append(words)
                     ends.append(ends[-1] + len(words))
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys) if keys else [], pa.int64()))
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.int32(), pa.int32())
-            yield pa.RecordBatch.from_arrays([*(pa.array(c, k) for c, k in zip(rows, kinds, strict=True)), lists],
-                                             names=["doc_id", "n_shingles", "digest", "main", "odd", "spare", "keys"])
+            yield pa.RecordBatch.from_arrays([*(pa.array(c, k) for c, k in zip(rows, kinds, strict=True)), lists,
+                                              pa.array(bits, pa.list_(pa.int64()))],
+                                             names=["doc_id", "n_shingles", "digest", "main", "odd", "spare", "keys", "bits"])
 
     return docs.mapInArrow(
-        sketch, "doc_id long, n_shingles long, digest long, main boolean, odd int, spare int, keys array<long>")
+        sketch, "doc_id long, n_shingles long, digest long, main boolean, odd int, spare int, keys array<long>, bits array<long>")
 
 
 def _bounded(table: DataFrame) -> DataFrame:
@@ -191,10 +201,13 @@ def link_documents(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
     placed = members.join(parts, members["digest"] == parts["node"], "left").select(
         "key", "digest", "size", F.coalesce("component", "digest").alias("part"))
     mixed = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    placed = placed.join(mixed.select("key"), "key").checkpoint()
+    bits = usable.where("main").select("digest", "bits").dropDuplicates(["digest"])
+    placed = placed.join(mixed.select("key"), "key").join(bits, "digest").checkpoint()
     x, y = placed.alias("x"), placed.alias("y")
+    differing = " + ".join(f"bit_count(x.bits[{i}] ^ y.bits[{i}])" for i in range(PARITY_BITS // 64))
     near = F.expr(f"x.key = y.key and x.digest < y.digest and x.part != y.part "
-                  f"and 100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)")
+                  f"and 100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size) "
+                  f"and {100 + percent} * ({differing}) <= {100 - percent} * (x.size + y.size)")
     rest = x.join(y, near).select(F.col("x.digest").alias("a"), F.col("y.digest").alias("b")).distinct()
     rest = rest.join(first, ["a", "b"], "left_anti").checkpoint()
     if not rest.isEmpty():
