@@ -28,7 +28,7 @@ from payvigil.llm.words import column_texts
 from payvigil.session import shared_root, ship_package
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-GROUP_PIECES = 32_768
+GROUP_PIECES = 8_192
 
 
 def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int = 0) -> DataFrame:

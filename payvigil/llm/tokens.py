@@ -7,14 +7,11 @@ Python worker and then looked up, several times faster than encoding texts.
 
 from __future__ import annotations
 
-import re
-
 from tokenizers import Tokenizer
 
 import numpy as np
 
-_WORDS = re.compile(rb"[A-Za-z]+")
-_TAILED = re.compile(rb"([A-Za-z]+)([,.!?;:|#*$%&]+)")
+_MARKS = ",.!?;:|#*$%&"
 
 
 class WordIds(dict):
@@ -27,26 +24,36 @@ class WordIds(dict):
         whole = self.library_ids
         #: Words stand alone, and so do letters and the marks after them.
         self.by_word = whole(b" ab  Cd, \n") == whole(b"ab") + whole(b"Cd") + whole(b",")
-        self.by_model = self.by_word and whole(b"Abcd") == self.model_ids(b"Abcd")
+        self.letters: dict[str, str] = {}
+        self.by_model = self.by_word and all(whole(w.encode()) == self.model_ids(w) for w in ("Abcd", "\u00c9l\u00e8ve"))
 
     def library_ids(self, text: bytes) -> bytes:
         ids = self.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids
         return np.array(ids, "<u4").tobytes()
 
-    def model_ids(self, letters: bytes) -> bytes:
-        """Ids of a run of ASCII letters, which the tokenizer never splits before its merges."""
-        text = letters.decode()
+    def model_ids(self, word: str) -> bytes:
+        """Ids of a run of letters, which the tokenizer never splits before its merges."""
         if self.tokenizer.normalizer is not None:
-            text = self.tokenizer.normalizer.normalize_str(text)
-        return np.array([t.id for t in self.tokenizer.model.tokenize(text)], "<u4").tobytes()
+            word = self.tokenizer.normalizer.normalize_str(word)
+        if not word.isascii():
+            word = "".join(map(self._letter, word))
+        return np.array([t.id for t in self.tokenizer.model.tokenize(word)], "<u4").tobytes()
+
+    def _letter(self, letter: str) -> str:
+        """A letter as the tokenizer's merges know it."""
+        if letter not in self.letters:
+            split = self.tokenizer.pre_tokenizer.pre_tokenize_str(letter) if self.tokenizer.pre_tokenizer else []
+            self.letters[letter] = "".join(part for part, _ in split) or letter
+        return self.letters[letter]
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= self.max_words:
             self.clear()
-        if self.by_model and _WORDS.fullmatch(word):
-            ids = self.model_ids(word)
-        elif self.by_model and (parts := _TAILED.fullmatch(word)):
-            ids = self[parts[1]] + self[parts[2]]
+        text = word.decode("utf-8", "replace")
+        letters = text.rstrip(_MARKS)
+        if self.by_model and letters.isalpha() and letters.lower().isalpha():
+            marks = text[len(letters) :].encode()
+            ids = self[letters.encode()] + self[marks] if marks else self.model_ids(letters)
         else:
             ids = self.library_ids(word)
         if len(word) <= 64:
