@@ -6,7 +6,7 @@ aggregation pass over the table; no check collects rows to the driver.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,22 +19,22 @@ from payvigil.sources.schemas import REQUIRED_COLUMNS
 STORED_TABLE_ORDER = ("transactions", "labels", "features", "scores", "review_queue")
 
 
-def verify_schema(spark: SparkSession, tables: Mapping[str, DataFrame | None]) -> DataFrame:
+def verify_schema(spark: SparkSession, tables: Mapping[str, Sequence[str] | None]) -> DataFrame:
     """Per stored table: valid, missing or invalid, with the required columns it lacks.
 
-    Only schemas are inspected (no data is read). Names compare
-    case-insensitively and extra columns are allowed.
+    ``tables`` has the columns that each table's files hold, or None for an
+    absent table. Names compare case-insensitively and extra columns are allowed.
     """
     rows = []
     for name in STORED_TABLE_ORDER:
-        df = tables.get(name)
+        columns = tables.get(name)
         required = REQUIRED_COLUMNS[name]
-        if df is None:
+        if columns is None:
             rows.append((name, "missing", [], 0))
             continue
-        present = {c.lower() for c in df.columns}
+        present = {c.lower() for c in columns}
         missing = sorted(c for c in required if c.lower() not in present)
-        rows.append((name, "valid" if not missing else "invalid", missing, len(df.columns)))
+        rows.append((name, "valid" if not missing else "invalid", missing, len(columns)))
     schema = StructType(
         [
             StructField("table_name", StringType(), False),

@@ -15,13 +15,13 @@ Per payment, from the history strictly before it in event order
   another city (case-insensitive); 0 on the first payment;
 * amount, hour_of_day, is_weekend, is_international from the payment itself.
 
-``feature_timestamp`` equals the event time. User features use sliding
-frames on (user, time bucket) partitions; the user features, the merchant
-count and the device's distinct users switch to linear enter/leave sweeps
-when a key is busy, so a user, a merchant or a shared device with a large
-share of all payments costs linear time; the
-all-history flags use small per-bucket aggregate tables. No self-join and no
-Python.
+``feature_timestamp`` equals the event time. The path is the same whatever the
+sizes of the keys. Counts at a merchant and users of a device come from linear
+enter/leave sweeps, so a merchant or shared device with a large share of all
+payments costs linear time. User features use sliding frames on (user, time
+bucket) partitions, which keep mean and spread exact for amounts of any size and
+cost the user's payments of a week for each row. The all-history flags use small
+per-bucket aggregate tables. No self-join and no Python.
 """
 
 from __future__ import annotations
@@ -40,17 +40,6 @@ def _count(w):
     return F.count(F.lit(1)).over(w)
 
 
-def _busiest(base: DataFrame) -> dict[str, int]:
-    """Rows of the busiest user week, merchant hour and device day (small aggregates, one row back)."""
-
-    def most(key: str, width: int) -> DataFrame:
-        per = base.groupBy(key, F.floor(F.col("_sec") / width)).agg(F.count(F.lit(1)).alias("n"))
-        return per.agg(F.max("n").alias(key))
-
-    row = most("user_id", WEEK).crossJoin(most("merchant_id", HOUR)).crossJoin(most("device_id", DAY)).first()
-    return {"user": row["user_id"] or 0, "merchant": row["merchant_id"] or 0, "device": row["device_id"] or 0}
-
-
 def _user_frames(base: DataFrame, bucket_seconds: int) -> DataFrame:
     """User features from Spark sliding frames on (user, time bucket) partitions."""
     user = windows.trailing_aggregates(
@@ -76,72 +65,14 @@ def _user_frames(base: DataFrame, bucket_seconds: int) -> DataFrame:
     return user.withColumn("_spread", spread).drop("_min7", "_max7")
 
 
-def _user_sweeps(base: DataFrame, bucket_seconds: int) -> list[DataFrame]:
-    """User features from linear sweeps, for a user with a large share of all payments.
-
-    Returns (transaction_id, ...) tables: counts, the 7-day amount sum and sum
-    of squares from one sweep of running sums (decimals, so entering and
-    leaving amounts cancel exactly), and the day's distinct merchants and the
-    number of distinct 7-day amounts (a spread needs at least two) from
-    distinct sweeps. ``_user_moments`` turns them into mean, spread and
-    standard deviation.
-    """
-    one = F.lit(1).cast("long")
-    exact = F.col("amount").cast("decimal(18,6)")
-    sums = windows.sweep_prior_sums(
-        base,
-        "user_id",
-        {
-            HOUR: {"user_txn_count_1h": one},
-            DAY: {"user_txn_count_24h": one},
-            WEEK: {"_n7": one, "_sum7": exact.cast("decimal(30,6)"), "_sq7": (exact * exact).cast("decimal(38,12)")},
-        },
-        bucket_seconds=bucket_seconds,
-        attach=False,
-    )
-    merchants = windows.sweep_prior_count(
-        base, "user_id", DAY, "_u_merchants", distinct="merchant_id", bucket_seconds=bucket_seconds, attach=False
-    )
-    amounts = windows.sweep_prior_count(
-        base, "user_id", WEEK, "_amounts7", distinct="amount", bucket_seconds=bucket_seconds, attach=False
-    )
-    return [sums, merchants, amounts]
-
-
-def _user_moments(df: DataFrame) -> DataFrame:
-    n = F.col("_n7").cast("double")
-    mean = F.col("_sum7").cast("double") / n
-    var = F.col("_sq7").cast("double") / n - mean * mean
-    return df.withColumns(
-        {
-            "_avg7": F.when(F.col("_n7") > 0, mean),
-            "_std7": F.when(F.col("_n7") > 0, F.sqrt(F.greatest(var, F.lit(0.0)))),
-            "_spread": F.col("_amounts7") >= 2,
-        }
-    )
-
-
 def build_features(
     payments: DataFrame,
     user_bucket_seconds: int = 2 * WEEK,
     merchant_bucket_seconds: int = 2 * HOUR,
     device_bucket_seconds: int = 2 * DAY,
     history_bucket_seconds: int = WEEK,
-    sweep_bucket_seconds: int = DAY,
-    strategy: str = "auto",
-    busy_threshold: int = 20000,
 ) -> DataFrame:
-    """Features of every row of ``payments`` (clean payments: whole-second times, no null keys).
-
-    ``strategy`` picks how the user features, the merchant count and the
-    device's distinct users are computed: ``sweep`` (linear in rows, safe for
-    a user, merchant or shared device that holds a large share of all
-    payments; a user's running sums are split by ``sweep_bucket_seconds``)
-    or ``frames`` (Spark sliding frames, whose cost per row is the frame
-    size). ``auto`` measures the busiest user week, merchant hour and device
-    day with small aggregates and sweeps only a key group where that exceeds
-    ``busy_threshold`` rows.
-    """
+    """Features of every row of ``payments`` (clean payments: whole-second times, no null keys)."""
     base = payments.select(
         "transaction_id",
         "user_id",
@@ -153,52 +84,19 @@ def build_features(
         "is_international",
         timecols.epoch_seconds("timestamp").alias("_sec"),
     )
-    if strategy not in ("auto", "sweep", "frames"):
-        raise ValueError(f"unknown strategy {strategy!r}")
-    sweep_user = sweep_merchant = sweep_device = strategy == "sweep"
-    if strategy == "auto":
-        busiest = _busiest(base)
-        sweep_user = busiest["user"] > busy_threshold
-        sweep_merchant = busiest["merchant"] > busy_threshold
-        sweep_device = busiest["device"] > busy_threshold
     # Features on other partitionings come as narrow (transaction_id, ...)
     # tables computed from ``base`` and are joined on the id at the end, so
     # the plan grows linearly and the wide rows are shuffled once.
     tid = "transaction_id"
-    main = base
-    parts: list[DataFrame] = []
-    if sweep_user:
-        parts += _user_sweeps(base, sweep_bucket_seconds)
-    else:
-        main = _user_frames(main, user_bucket_seconds)
-    if sweep_merchant:
-        parts.append(
-            windows.sweep_prior_count(
-                base, "merchant_id", HOUR, "merchant_txn_count_1h", bucket_seconds=merchant_bucket_seconds,
-                attach=False,
-            )
-        )
-    else:
-        main = windows.trailing_aggregates(
-            main,
-            "merchant_id",
-            {HOUR: {"merchant_txn_count_1h": _count}},
-            bucket_seconds=merchant_bucket_seconds,
-        )
-    if sweep_device:
-        parts.append(
-            windows.sweep_prior_count(
-                base, "device_id", DAY, "_d_users", distinct="user_id", bucket_seconds=device_bucket_seconds,
-                attach=False,
-            )
-        )
-    else:
-        main = windows.trailing_aggregates(
-            main,
-            "device_id",
-            {DAY: {"_d_users": lambda w: F.size(F.collect_set("user_id").over(w))}},
-            bucket_seconds=device_bucket_seconds,
-        )
+    main = _user_frames(base, user_bucket_seconds)
+    parts = [
+        windows.sweep_prior_count(
+            base, "merchant_id", HOUR, "merchant_txn_count_1h", bucket_seconds=merchant_bucket_seconds, attach=False
+        ),
+        windows.sweep_prior_count(
+            base, "device_id", DAY, "_d_users", distinct="user_id", bucket_seconds=device_bucket_seconds, attach=False
+        ),
+    ]
     pairs = windows.prior_totals(
         base.select(tid, "user_id", "device_id", "_sec"),
         ["user_id", "device_id"],
@@ -217,8 +115,6 @@ def build_features(
     with_city = main
     for part in parts:
         with_city = with_city.join(part, tid)
-    if sweep_user:
-        with_city = _user_moments(with_city)
     return with_city.select(
         "transaction_id",
         F.col("timestamp").alias("feature_timestamp"),

@@ -208,53 +208,6 @@ def sweep_prior_count(
     return df.join(counts, tie) if attach else counts
 
 
-def sweep_prior_sums(
-    df: DataFrame,
-    key: str,
-    frames: Mapping[int, Mapping[str, Column]],
-    sec: str = "_sec",
-    tie: str = "transaction_id",
-    bucket_seconds: int = 86400,
-    attach: bool = True,
-) -> DataFrame:
-    """Add sums of value expressions over ``prior(key, W)`` for several widths, in linear time.
-
-    ``frames`` maps a width in seconds to ``{output: value expression}``; a
-    count is the sum of ``lit(1)``. Every row enters all frames once, right
-    after itself, and leaves each width's frame once it is older than the
-    width, so one running sum per output over the doubled order keys (as in
-    ``sweep_prior_count``) gives every row all its frame sums in one exchange.
-    Use exact types (long, decimal) for sums: a frame sum is a difference of
-    running totals. Without ``attach`` only (``tie``, outputs) is returned.
-    """
-    names = [n for aggs in frames.values() for n in aggs]
-    values = {n: expr for aggs in frames.values() for n, expr in aggs.items()}
-    base = with_event_ord(df, key, sec, tie).select(
-        key, tie, "_ord", *[values[n].alias(f"_x_{n}") for n in names]
-    )
-    types = {n: base.schema[f"_x_{n}"].dataType for n in names}
-
-    def event(position: Column, kind: int, deltas: Mapping[str, Column]) -> Column:
-        return F.struct(
-            position.alias("_key"),
-            F.lit(kind).alias("_kind"),
-            *[deltas.get(n, F.lit(0).cast(types[n])).cast(types[n]).alias(f"_d_{n}") for n in names],
-        )
-
-    events = [
-        event(F.col("_ord") * 2, 1, {}),
-        event((F.col("_ord") + 1) * 2, 0, {n: F.col(f"_x_{n}") for n in names}),
-    ]
-    for width, aggs in frames.items():
-        reach = int(width) * M + _HALF
-        events.append(event((F.col("_ord") + F.lit(reach)) * 2 + 1, 0, {n: -F.col(f"_x_{n}") for n in aggs}))
-    exploded = base.select(key, tie, F.explode(F.array(*events)).alias("_e")).select(key, tie, "_e.*")
-    bucket = F.floor(F.col("_key") / F.lit(2 * M * int(bucket_seconds))).cast("long")
-    swept = running_totals(exploded, [key], bucket, ["_key", "_kind", tie], {n: F.col(f"_d_{n}") for n in names})
-    sums = swept.where(F.col("_kind") == 1).select(tie, *[F.col(n).cast(types[n]).alias(n) for n in names])
-    return df.join(sums, tie) if attach else sums
-
-
 def previous_value(
     df: DataFrame,
     key: str,

@@ -58,6 +58,17 @@ def ingest_labels(store: TableStore, raw_labels: DataFrame, payments: DataFrame)
     return store.read("labels")
 
 
+def init_tables(store: TableStore) -> DataFrame:
+    """Create the stored tables that are missing, empty and typed; existing ones stay as they are."""
+    rows = []
+    for name, schema in schemas.STORED.items():
+        created = not store.exists(name)
+        if created:
+            store.write(store.spark.createDataFrame([], schema), name)
+        rows.append((name, sorted(schemas.REQUIRED_COLUMNS[name]), int(created), store.read(name).count()))
+    return store.spark.createDataFrame(rows, "table_name string, required_columns array<string>, created int, rows bigint")
+
+
 def upsert_merchant_profiles(store: TableStore, versions: DataFrame) -> DataFrame:
     """Merge profile versions into the stored current-profile table (order-independent)."""
     incoming = versions.select(*[f.name for f in schemas.MERCHANT_PROFILES.fields])

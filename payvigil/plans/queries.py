@@ -154,15 +154,15 @@ def reload_payments_replace(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def verify_schema(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    f = Feeds(spark, feeds_dir)
-    tables = {
-        "transactions": f.raw("payments"),
-        "labels": f.raw("fraud_labels"),
-        "scores": f.raw("risk_scores"),
-        "features": None,
-        "review_queue": None,
-    }
-    return checks.verify_schema(spark, tables)
+    files = {"transactions": "payments", "labels": "fraud_labels", "scores": "risk_scores",
+             "features": "features", "review_queue": "review_queue"}
+    return checks.verify_schema(spark, {table: raw.stored_columns(spark, feeds_dir, name) for table, name in files.items()})
+
+
+def init_tables(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    store = _store(spark, "init_tables")
+    jobs.ingest_payments(store, Feeds(spark, feeds_dir).raw("payments"))
+    return jobs.init_tables(store)
 
 
 def check_constraints(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -280,6 +280,12 @@ def score_quality_by_model_version(spark: SparkSession, feeds_dir: str, threshol
     return monitoring.score_quality_by_model_version(f.raw("risk_scores"), f.labels(payments), payments, threshold, k)
 
 
+def calibration_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = Feeds(spark, feeds_dir)
+    payments = f.payments()
+    return monitoring.calibration_report(f.raw("risk_scores"), f.labels(payments), payments)
+
+
 def performance_report(spark: SparkSession, feeds_dir: str, k: int = 100) -> DataFrame:
     f = Feeds(spark, feeds_dir)
     payments = f.payments()
@@ -588,12 +594,11 @@ def run_daily_batch(spark: SparkSession, feeds_dir: str, capacity: int = DEFAULT
 
 def _feed_stream(spark: SparkSession, feeds_dir: str, name: str) -> DataFrame:
     """A feed file of ``feeds_dir`` as a file stream (new files are new micro-batches)."""
-    return (
-        spark.readStream.schema(schemas.RAW[name])
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(feeds_dir)
-    )
+    stream = spark.readStream.schema(schemas.RAW[name]).option("maxFilesPerTrigger", 1)
+    path = raw.feed_path(feeds_dir, name)
+    if raw.is_folder(spark, path):
+        return stream.parquet(path)
+    return stream.option("pathGlobFilter", f"{name}.parquet").parquet(feeds_dir)
 
 
 def stream_ingest_payments(spark: SparkSession, feeds_dir: str) -> DataFrame:

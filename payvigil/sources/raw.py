@@ -6,6 +6,7 @@ drift fails at read time instead of flowing on with inferred types.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from payvigil.sources import schemas
@@ -20,6 +21,22 @@ def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.RAW[name]).parquet(feed_path(root, name))
 
 
+def stored_columns(spark: SparkSession, root: str, name: str) -> list[str] | None:
+    """The columns that the feed's files really have, or None where there is no such feed."""
+    try:
+        return spark.read.parquet(feed_path(root, name)).columns
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path, in any store that Spark reads, is a folder of part files."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
+
+
 def read_payments(spark: SparkSession, root: str) -> DataFrame:
     return read_feed(spark, root, "payments")
 

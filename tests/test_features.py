@@ -1,3 +1,4 @@
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -77,11 +78,34 @@ def test_features_ignore_input_order_and_partitioning(spark, data_dir):
     assert_same(b, a, "transaction_id")
 
 
-def test_sweep_and_frames_agree(spark, data_dir):
-    folder = f"{data_dir}/sf0.01"
-    clean = cleaning.clean_payments(raw.read_payments(spark, folder))
-    a = features.build_features(clean, strategy="frames").toPandas()
-    assert_same(features.build_features(clean, strategy="sweep"), a, "transaction_id")
+def test_mean_and_spread_of_extreme_amounts(spark):
+    # Made-up amounts that differ by cents near five million, and others beyond 1e12.
+    amounts = {"u1": [5_000_000.01, 5_000_000.02, 5_000_000.04, 5_000_000.03], "u2": [2e12, 2e12 + 8, 3.0, 2e12 - 4]}
+    rows = [
+        (f"{u}-{i}", u, "m", "d", f"2024-01-05 10:0{i}:00", x, "X") for u, xs in amounts.items() for i, x in enumerate(xs)
+    ]
+    got = {r["transaction_id"]: r for r in features.build_features(_payments(spark, rows)).collect()}
+    for u, xs in amounts.items():
+        for i in range(2, 4):
+            past = np.array(xs[:i])
+            exact = past - past[0]
+            mean, std = past[0] + exact.mean(), exact.std()
+            row = got[f"{u}-{i}"]
+            assert np.isclose(row["user_avg_amount_7d"], mean, rtol=1e-12)
+            assert np.isclose(row["user_amount_zscore_7d"], (xs[i] - mean) / std, rtol=1e-5)
+
+
+def test_busy_merchant_and_device(spark):
+    # One merchant and one device hold all payments, made up by the second.
+    n = 3000
+    rows = spark.range(n).select(
+        F.format_string("t%05d", "id").alias("transaction_id"), F.concat(F.lit("u"), F.col("id") % 50).alias("user_id"),
+        F.lit("m").alias("merchant_id"), F.lit("d").alias("device_id"),
+        F.timestamp_seconds(1_704_448_800 + 2 * F.col("id")).cast("timestamp_ntz").alias("timestamp"),
+        F.lit(1.0).alias("amount"), F.lit("X").alias("location_city"), F.lit(0).alias("is_international"))
+    got = features.build_features(rows).orderBy("transaction_id").toPandas()
+    assert got["merchant_txn_count_1h"].tolist() == [min(i, 1800) for i in range(n)]
+    assert got["device_user_count_24h"].tolist() == [min(i, 50) for i in range(n)]
 
 
 def test_small_buckets_give_the_same_features(spark, data_dir):
