@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payvigil.llm.components import connected_components
-from payvigil.llm.words import Block, blocks, column_texts, mix, windows
+from payvigil.llm.words import Block, blocks, column_texts, mix, small_batches, windows
 from payvigil.session import shared_root, ship_package
 
 #: Up to so many rows, a table of ids is broadcast; a larger one is joined by a shuffle.
@@ -101,7 +101,7 @@ def _sketched(docs: DataFrame, n: int, percent: int) -> DataFrame:
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = Bands(percent)
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = ([], [], [], [], [], [])
             keys, ends, bits = [], [0], []
             for doc_id, shingles in zip(batch.column(0).to_pylist(), shingle_sets(column_texts(batch.column(1)), n), strict=True):
@@ -133,7 +133,7 @@ def _verified(docs: DataFrame, classes: DataFrame, pairs: DataFrame, n: int, per
     ids = wanted.join(classes, "digest").select(F.col("first_id").alias("doc_id")).distinct().checkpoint()
 
     def again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = shingle_sets(column_texts(batch.column(0)), n)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([set_digest(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
@@ -143,7 +143,7 @@ def _verified(docs: DataFrame, classes: DataFrame, pairs: DataFrame, n: int, per
     sets = sets.groupBy("digest").agg(F.first("shingles").alias("shingles"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             keep = np.zeros(batch.num_rows, bool)
             for i, (x, y) in enumerate(zip(batch.column(2), batch.column(3), strict=True)):
                 x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))

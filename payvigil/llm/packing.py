@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payvigil.llm.tokens import read_tokenizer, word_ids
-from payvigil.llm.words import column_texts
+from payvigil.llm.words import column_texts, small_batches
 from payvigil.session import shared_root, ship_package
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -41,7 +41,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: i
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = word_ids(tokenizer)
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), column_texts(batch.column(1)), strict=True):
                 ids = table.encode(text) + end

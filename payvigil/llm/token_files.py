@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payvigil.llm.tokens import read_tokenizer, word_ids
-from payvigil.llm.words import column_texts
+from payvigil.llm.words import column_texts, small_batches
 from payvigil.session import run_root, ship_package
 
 SEGMENT_IDS = 1 << 22
@@ -174,7 +174,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str | None = None
             return pa.RecordBatch.from_arrays(
                 [pa.array([v], f.type) for v, f in zip(row, _ARROW, strict=True)], schema=_ARROW)
 
-        for batch in batches:
+        for batch in small_batches(batches):
             for doc_id, text in zip(batch.column(0).to_pylist(), column_texts(batch.column(1)), strict=True):
                 found = table.encode(text) + end
                 if ids and size + len(found) > 4 * segment_ids:

@@ -15,10 +15,15 @@ _MARKS = ",.!?;:|#*$%&"
 
 
 class WordIds(dict):
-    """Maps a word's bytes to its ids as little-endian 32-bit integers."""
+    """Maps a word's bytes to its ids as little-endian 32-bit integers.
 
-    def __init__(self, tokenizer_json: str, max_words: int = 1_000_000):
+    At most ``2 * max_words`` words are held: once full, the table becomes the
+    older one, from which words still in use move back at their next lookup.
+    """
+
+    def __init__(self, tokenizer_json: str, max_words: int = 250_000):
         super().__init__()
+        self.older: dict[bytes, bytes] = {}
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.max_words = max_words
         whole = self.library_ids
@@ -48,7 +53,11 @@ class WordIds(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= self.max_words:
+            self.older = dict(self)
             self.clear()
+        if (known := self.older.get(word)) is not None:
+            self[word] = known
+            return known
         text = word.decode("utf-8", "replace")
         letters = text.rstrip(_MARKS)
         if self.by_model and letters.isalpha() and letters.lower().isalpha():
