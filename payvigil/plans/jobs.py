@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payvigil.operators import checks, cleaning, datasets, features, modeling, review, scoring
+from payvigil.operators import checks, cleaning, datasets, features, modeling, review, scoring, verdict_log
 from payvigil.operators.features import FEATURE_COLUMNS
 from payvigil.settings import FEATURE_NAMES
 from payvigil.sources import models as model_io
@@ -58,6 +58,21 @@ def ingest_labels(store: TableStore, raw_labels: DataFrame, payments: DataFrame)
     return store.read("labels")
 
 
+def ingest_verdict_log(store: TableStore, log: DataFrame, payments: DataFrame) -> DataFrame:
+    """Store the verdicts of the case system's log; its unusable lines go to a quarantine with their reason."""
+    store.write(verdict_log.unusable_lines(log, payments), "verdict_log_quarantine")
+    store.write(verdict_log.log_verdicts(log, payments), "verdicts")
+    return store.read("verdicts")
+
+
+def repair_label_times(store: TableStore, as_of: str) -> DataFrame:
+    """Update the stored labels with the times of the stored verdicts."""
+    store.write(verdict_log.repair_labels(store.read("labels"), store.read("verdicts"), as_of), "labels_repaired")
+    repaired = store.read("labels_repaired")
+    store.write(repaired.drop("repaired").withColumn("label_date", F.to_date("label_timestamp")), "labels", partition_by="label_date")
+    return repaired
+
+
 def init_tables(store: TableStore) -> DataFrame:
     """Create the stored tables that are missing, empty and typed; existing ones stay as they are."""
     rows = []

@@ -23,6 +23,7 @@ from payvigil.operators import (
     rules,
     scoring,
     stats,
+    verdict_log,
     whatif,
 )
 from payvigil.operators.features import FEATURE_COLUMNS
@@ -91,6 +92,27 @@ def ingest_labels(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return jobs.ingest_labels(store, f.raw("fraud_labels"), payments).select(*LABEL_OUT)
 
 
+def _stored_verdicts(f: Feeds, store: TableStore) -> tuple[DataFrame, DataFrame]:
+    payments = jobs.ingest_payments(store, f.raw("payments"))
+    return payments, jobs.ingest_verdict_log(store, f.raw("verdict_log"), payments)
+
+
+def ingest_verdict_log(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _stored_verdicts(Feeds(spark, feeds_dir), _store(spark, "ingest_verdict_log"))[1]
+
+
+def repair_label_times(spark: SparkSession, feeds_dir: str, as_of: str = DEFAULTS.extraction_time) -> DataFrame:
+    f, store = Feeds(spark, feeds_dir), _store(spark, "repair_label_times")
+    payments, _ = _stored_verdicts(f, store)
+    jobs.ingest_labels(store, f.raw("fraud_labels"), payments)
+    return jobs.repair_label_times(store, as_of)
+
+
+def label_arrival_curve(spark: SparkSession, feeds_dir: str, as_of: str = DEFAULTS.extraction_time) -> DataFrame:
+    payments, verdicts = _stored_verdicts(Feeds(spark, feeds_dir), _store(spark, "label_arrival_curve"))
+    return verdict_log.label_arrival_curve(payments, verdicts, as_of)
+
+
 def current_merchant_profiles(spark: SparkSession, feeds_dir: str) -> DataFrame:
     store = _store(spark, "current_merchant_profiles")
     return jobs.upsert_merchant_profiles(store, Feeds(spark, feeds_dir).raw("merchant_profiles"))
@@ -323,6 +345,20 @@ def daily_review_queue(spark: SparkSession, feeds_dir: str, capacity: int = DEFA
     return review.daily_review_queue(cands, payments, capacity, batch_id)
 
 
+def queue_capacity_by_channel(spark: SparkSession, feeds_dir: str, split_by: str = "channel",
+                              capacity: int = DEFAULTS.review_capacity, batch_id: str = BATCH_ID) -> DataFrame:
+    payments, _, cands, _ = _queue_inputs(Feeds(spark, feeds_dir), capacity, batch_id)
+    store = _store(spark, "queue_capacity_by_channel")
+    store.write(review.split_review_queue(cands, payments, split_by, capacity, batch_id), "review_queue")
+    return store.read("review_queue")
+
+
+def review_threshold_by_capacity(spark: SparkSession, feeds_dir: str, capacity: int = DEFAULTS.review_capacity) -> DataFrame:
+    f = Feeds(spark, feeds_dir)
+    payments = f.payments()
+    return review.review_thresholds(f.raw("risk_scores"), payments, f.labels(payments), capacity)
+
+
 def score_drift(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return monitoring.score_drift(Feeds(spark, feeds_dir).latest_scores())
 

@@ -73,12 +73,20 @@ MODEL_WEIGHTS = _schema(
     ("scale", DoubleType()),
 )
 
+VERDICT_LOG = _schema(
+    ("transaction_id", StringType()),
+    ("decided_at", StringType()),
+    ("is_fraud", IntegerType()),
+    ("source", StringType()),
+)
+
 RAW = {
     "payments": PAYMENTS,
     "fraud_labels": FRAUD_LABELS,
     "risk_scores": RISK_SCORES,
     "merchant_profiles": MERCHANT_PROFILES,
     "model_weights": MODEL_WEIGHTS,
+    "verdict_log": VERDICT_LOG,
 }
 
 # Stored tables. ``transactions`` holds clean payments partitioned by event_date.

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-FEEDS = ("payments", "fraud_labels", "risk_scores", "merchant_profiles", "model_weights")
+FEEDS = ("payments", "fraud_labels", "risk_scores", "merchant_profiles", "model_weights", "verdict_log")
 
 
 @pytest.fixture(scope="session")
