@@ -52,8 +52,9 @@ def ingest_payments(store: TableStore, raw_payments: DataFrame) -> DataFrame:
 
 
 def ingest_labels(store: TableStore, raw_labels: DataFrame, payments: DataFrame) -> DataFrame:
-    """Store one current verdict per clean payment by label date; set orphans aside."""
+    """Store one current verdict per clean payment by label date; set orphans aside and count them."""
     store.write(cleaning.orphan_labels(raw_labels, payments), "labels_orphans")
+    store.write(store.read("labels_orphans").agg(F.count("*").alias("orphans")), "labels_report")
     store.write(cleaning.clean_labels(raw_labels, payments), "labels", partition_by="label_date")
     return store.read("labels")
 
@@ -197,14 +198,18 @@ def train_models(
 ) -> tuple[DataFrame, str]:
     """Build the training set, split it, train and compare candidates, save them and the winner.
 
-    Writes the training summary and the evaluation report; returns
-    (evaluation report, winner name).
+    Writes the training summary, the evaluation report, the features by
+    importance, and the production model's scores of the test rows as given
+    before it is saved; returns (evaluation report, winner name).
     """
     data = datasets.temporal_split(datasets.training_set(payments, labels, feats, maturity_days))
     store.write(data, "training_split")
     split = store.read("training_split")
     store.write(datasets.split_summary(split), "training_report")
     report, fitted, winner, production = modeling.train_and_select(split)
+    store.write(modeling.rank_features(spark, fitted, winner), "feature_ranking")
+    test = split.where(F.col("split") == "test")
+    store.write(modeling.predict(production, test).select("transaction_id", "fraud_score"), "test_scores")
     for name, model in fitted.items():
         model_io.save_model(model, f"{model_root}/candidates/{name}")
     model_io.save_model(production, f"{model_root}/{production_name}")

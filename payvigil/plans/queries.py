@@ -562,6 +562,10 @@ def train_and_select_model(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return report
 
 
+def trained_feature_importance(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _trained(spark, feeds_dir, "trained_feature_importance")[0].read("feature_ranking")
+
+
 def score_with_trained_model(spark: SparkSession, feeds_dir: str, version: str = DEFAULTS.production_version,
                              scored_at: str = SCORED_AT) -> DataFrame:
     store, model_root, _, _, feats = _trained(spark, feeds_dir, "score_with_trained_model")
@@ -573,11 +577,9 @@ def score_with_trained_model(spark: SparkSession, feeds_dir: str, version: str =
 def save_and_reload_model(spark: SparkSession, feeds_dir: str) -> DataFrame:
     store, model_root, _, _, _ = _trained(spark, feeds_dir, "save_and_reload_model")
     test = store.read("training_split").where(F.col("split") == "test")
-    before = model_io.load_model(f"{model_root}/{DEFAULTS.production_version}")
-    copy_path = model_io.save_model(before, f"{model_root}/reloaded")
-    after = model_io.load_model(copy_path)
-    a = modeling.predict(before, test).select("transaction_id", F.col("fraud_score").alias("score_before"))
-    b = modeling.predict(after, test).select("transaction_id", F.col("fraud_score").alias("score_after"))
+    loaded = model_io.load_model(f"{model_root}/{DEFAULTS.production_version}")
+    a = store.read("test_scores").withColumnRenamed("fraud_score", "score_before")
+    b = modeling.predict(loaded, test).select("transaction_id", F.col("fraud_score").alias("score_after"))
     return a.join(b, "transaction_id")
 
 
