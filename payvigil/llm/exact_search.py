@@ -1,12 +1,13 @@
 """Exact search for the largest inner products with a table of pivot distances.
 
-Vectors get one more coordinate that makes them all equally long, so that the
-largest inner product with a query is the smallest distance to it. Distances to
-a few dozen pivot vectors are computed once and stored beside each vector. For a
-query, the largest difference between its own and a vector's pivot distances
-bounds their distance from below, hence the inner product from above.
-Candidates are evaluated in the order of that bound, until it falls below the
-k-th best product found: no other vector can then belong to the result.
+Vectors get one more coordinate that makes them all equally long, and queries
+get a zero there, so that the largest inner product with a query is the smallest
+distance to it. Distances to a few dozen pivot vectors are computed once and
+stored beside each vector. For a query, the largest difference between its own
+and a vector's pivot distances bounds their distance from below, hence the inner
+product from above. Candidates are evaluated in the order of that bound, until
+it falls below the k-th best product found: no other vector can then belong to
+the result.
 
 Vectors and queries travel in blocks of bounded size. Each pair of blocks is one
 unit of work, and returns at most k rows for each query.
@@ -63,6 +64,10 @@ class PivotTable:
         rest = np.sqrt(np.maximum(0, self.longest - (rows**2).sum(axis=1)))
         return np.concatenate([rows, rest[:, None]], axis=1)
 
+    def level(self, queries: np.ndarray) -> np.ndarray:
+        """Queries keep their length: only then does a distance follow from the inner product alone."""
+        return np.pad(queries, ((0, 0), (0, 1)))
+
     def distances(self, lifted: np.ndarray) -> np.ndarray:
         square = (lifted**2).sum(axis=1)[:, None] + (self.points**2).sum(axis=1) - 2 * lifted @ self.points.T
         return np.sqrt(np.maximum(0, square))
@@ -128,7 +133,7 @@ def top_inner_products(vectors: DataFrame, is_query, k: int = 20, pivots: int =
     table = PivotTable(rows, longest, pivots)
     kind = np.float32 if longest < 1 << 24 else np.float64  # every partial sum stays a whole number
 
-    def in_blocks(size: int):
+    def in_blocks(size: int, place):
         def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             number, waiting = TaskContext.get().partitionId() << 32, []
 
@@ -136,7 +141,7 @@ def top_inner_products(vectors: DataFrame, is_query, k: int = 20, pivots: int =
                 together = pa.Table.from_batches(waiting).combine_chunks()
                 x = _padded(together.column(1).chunk(0), width)
                 parts = (number, together.column(0).to_numpy().tobytes(), x.astype(kind).tobytes(),
-                         table.distances(table.lift(x)).astype(np.float32).tobytes())
+                         table.distances(place(x)).astype(np.float32).tobytes())
                 return pa.RecordBatch.from_arrays([pa.array([v]) for v in parts], names=["id", "ids", "vectors", "pivots"])
 
             for batch in batches:
@@ -152,9 +157,9 @@ def top_inner_products(vectors: DataFrame, is_query, k: int = 20, pivots: int =
         return gather
 
     data = vectors.select("vec_id", "vector").coalesce(max(1, spark.sparkContext.defaultParallelism))
-    stored = data.mapInArrow(in_blocks(BLOCK_VECTORS), BLOCK).checkpoint()
+    stored = data.mapInArrow(in_blocks(BLOCK_VECTORS, table.lift), BLOCK).checkpoint()
     asked = vectors.where(is_query).dropDuplicates(["vec_id", "vector"]).select("vec_id", "vector")
-    asked = asked.mapInArrow(in_blocks(BLOCK_QUERIES), BLOCK).checkpoint()
+    asked = asked.mapInArrow(in_blocks(BLOCK_QUERIES, table.level), BLOCK).checkpoint()
     # Block numbers only, one for each few thousand vectors.
     numbers = [r["id"] for r in stored.select("id").collect()]
     query_numbers = [r["id"] for r in asked.select("id").collect()]
