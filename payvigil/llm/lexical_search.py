@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from payvigil.llm.samples import hashed_sample
 from payvigil.llm.words import column_texts, small_batches
 from payvigil.session import run_root, ship_package
 
@@ -194,7 +195,7 @@ def _best_of(docs: DataFrame, items: pa.Table, item_type, k: int, folder: str) -
         weights[at, item] = weight[at]
 
     first = Search(weights, np.ones(len(asked)), k)
-    sample = reduced.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE).toArrow().combine_chunks()
+    sample = hashed_sample(reduced, "doc_id", documents, SAMPLE).toArrow().combine_chunks()
     for batch in sample.to_batches():
         first.add(*_postings(batch, documents, total))
     sent = spark.sparkContext.broadcast((weights, first.limits, items["item_id"].combine_chunks()))

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from payvigil.llm.samples import hashed_sample
 from payvigil.llm.vectors import as_matrix
 from payvigil.session import run_root, ship_package
 
@@ -126,9 +127,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10) -> Dat
     ship_package(spark)
     vectors = vectors.select("vec_id", "vector").where(F.exists("vector", lambda v: v != 0))
     asked = vectors.where(is_query)
-    width = vectors.agg(F.max(F.size("vector"))).first()[0] or 1
+    width, count = vectors.agg(F.max(F.size("vector")), F.count("*")).first()
+    width = width or 1
     rounds = -(-asked.count() * width // ROUND_COMPONENTS) or 1
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toArrow().combine_chunks()
+    sample = hashed_sample(vectors, "vec_id", count, SAMPLE).toArrow().combine_chunks()
 
     def unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         if not table.num_rows:
