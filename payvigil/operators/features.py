@@ -16,12 +16,11 @@ Per payment, from the history strictly before it in event order
 * amount, hour_of_day, is_weekend, is_international from the payment itself.
 
 ``feature_timestamp`` equals the event time. The path is the same whatever the
-sizes of the keys. Counts at a merchant and users of a device come from linear
-enter/leave sweeps, so a merchant or shared device with a large share of all
-payments costs linear time. User features use sliding frames on (user, time
-bucket) partitions, which keep mean and spread exact for amounts of any size and
-cost the user's payments of a week for each row. The all-history flags use small
-per-bucket aggregate tables. No self-join and no Python.
+sizes of the keys, and linear in the payments of each. Counts, mean and spread of
+a user merge blocks of time, so they are exact for amounts of any size; distinct
+merchants, counts at a merchant and users of a device come from enter/leave
+sweeps. The all-history flags use small per-bucket aggregate tables. No self-join
+and no Python.
 """
 
 from __future__ import annotations
@@ -36,38 +35,9 @@ from payvigil.settings import DAY, FEATURE_NAMES, HOUR, WEEK
 FEATURE_COLUMNS = ("transaction_id", "feature_timestamp") + FEATURE_NAMES
 
 
-def _count(w):
-    return F.count(F.lit(1)).over(w)
-
-
-def _user_frames(base: DataFrame, bucket_seconds: int) -> DataFrame:
-    """User features from Spark sliding frames on (user, time bucket) partitions."""
-    user = windows.trailing_aggregates(
-        base,
-        "user_id",
-        {
-            HOUR: {"user_txn_count_1h": _count},
-            DAY: {
-                "user_txn_count_24h": _count,
-                "_u_merchants": lambda w: F.size(F.collect_set("merchant_id").over(w)),
-            },
-            WEEK: {
-                "_n7": _count,
-                "_avg7": lambda w: F.avg("amount").over(w),
-                "_std7": lambda w: F.stddev_pop("amount").over(w),
-                "_min7": lambda w: F.min("amount").over(w),
-                "_max7": lambda w: F.max("amount").over(w),
-            },
-        },
-        bucket_seconds=bucket_seconds,
-    )
-    spread = (F.col("_n7") >= 2) & (F.col("_max7") > F.col("_min7"))
-    return user.withColumn("_spread", spread).drop("_min7", "_max7")
-
-
 def build_features(
     payments: DataFrame,
-    user_bucket_seconds: int = 2 * WEEK,
+    user_blocks: int = 8,
     merchant_bucket_seconds: int = 2 * HOUR,
     device_bucket_seconds: int = 2 * DAY,
     history_bucket_seconds: int = WEEK,
@@ -88,8 +58,13 @@ def build_features(
     # tables computed from ``base`` and are joined on the id at the end, so
     # the plan grows linearly and the wide rows are shuffled once.
     tid = "transaction_id"
-    main = _user_frames(base, user_bucket_seconds)
     parts = [
+        windows.trailing_summary(
+            base, "user_id", {"user_txn_count_1h": HOUR, "user_txn_count_24h": DAY}, "amount", WEEK, blocks=user_blocks
+        ),
+        windows.sweep_prior_count(
+            base, "user_id", DAY, "_u_merchants", distinct="merchant_id", bucket_seconds=device_bucket_seconds, attach=False
+        ),
         windows.sweep_prior_count(
             base, "merchant_id", HOUR, "merchant_txn_count_1h", bucket_seconds=merchant_bucket_seconds, attach=False
         ),
@@ -112,16 +87,16 @@ def build_features(
         bucket_seconds=history_bucket_seconds,
     )
     parts.append(cities.select(tid, "_prev_city"))
-    with_city = main
+    rows = base
     for part in parts:
-        with_city = with_city.join(part, tid)
-    return with_city.select(
+        rows = rows.join(part, tid)
+    return rows.select(
         "transaction_id",
         F.col("timestamp").alias("feature_timestamp"),
         F.col("user_txn_count_1h").cast("long"),
         F.col("user_txn_count_24h").cast("long"),
-        F.coalesce(F.col("_avg7"), F.lit(0.0)).alias("user_avg_amount_7d"),
-        F.when(F.col("_spread"), (F.col("amount") - F.col("_avg7")) / F.col("_std7"))
+        F.coalesce(F.col("mean"), F.lit(0.0)).alias("user_avg_amount_7d"),
+        F.when(F.col("std") > 0, (F.col("amount") - F.col("mean")) / F.col("std"))
         .otherwise(F.lit(0.0))
         .alias("user_amount_zscore_7d"),
         F.col("_u_merchants").cast("long").alias("user_unique_merchants_24h"),

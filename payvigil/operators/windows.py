@@ -5,17 +5,16 @@ Event order is (``sec``, ``tie``): whole epoch seconds, then a unique text id.
 order and whose time is at least ``t - W``; the row itself is excluded and
 earlier rows of the same second are included.
 
-Spark frames cannot express that bound on two sort keys, so rows are ordered
-by one long, ``ord = sec * M + seq``, where ``seq`` numbers the rows of one key
-and second by id. The frame ``rangeBetween(-(W * M + M // 2), -1)`` is then
-exact while fewer than ``M / 2`` rows share a key and a second.
-
-Skew: a single key (a busy merchant, a shared device) may hold a large share
-of all rows. Window partitions are therefore (key, time bucket), and every row
-in the last ``W`` of a bucket is copied into the next bucket as context only,
-so each frame is complete inside its partition and one key spreads over many
-tasks. Features that need the whole history of a key (first use, previous
-value) use per-bucket totals and offsets instead of one partition per key.
+Spark frames cannot express that bound on two sort keys. Sweeps order rows by one
+long instead, ``ord = sec * M + seq``, where ``seq`` numbers the rows of one key and
+second by id. Their bounds are exact while at most ``M / 2`` rows share a key and a
+second; more are refused.
+
+Skew: a single key (a busy merchant, a shared device, an automated account) may
+hold a large share of all rows. Window partitions are therefore (key, time
+bucket), and what lies beyond a bucket comes from small tables of one row for
+each bucket, so one key spreads over many tasks and no frame is scanned anew for
+each row.
 """
 
 from __future__ import annotations
@@ -28,44 +27,100 @@ from pyspark.sql import functions as F
 M = 1 << 21
 _HALF = M // 2
 
-FrameAgg = Callable[[Window], Column]
+
+def _merged(parts: Sequence[tuple[Column, Column, Column]]) -> tuple[Column, Column]:
+    """Mean and summed squared deviation of several (count, mean, squared deviation), nulls being empty.
+
+    Means are compared with one of them, so nothing is lost where amounts are
+    large and close together, and equal means stay exactly what they are.
+    """
+    base = F.coalesce(*[mean for _, mean, _ in parts])
+    count = sum((F.coalesce(n, F.lit(0)) for n, _, _ in parts), F.lit(0))
+    total = sum((F.coalesce(n * (mean - base), F.lit(0.0)) for n, mean, _ in parts), F.lit(0.0))
+    mean = base + F.when(count > 0, total / count)
+    squares = sum((F.coalesce(m2 + n * (own - mean) * (own - mean), F.lit(0.0)) for n, own, m2 in parts), F.lit(0.0))
+    return mean, squares
 
 
-def trailing_aggregates(
+def trailing_summary(
     df: DataFrame,
     key: str,
-    frames: Mapping[int, Mapping[str, Callable[[object], Column]]],
+    counts: Mapping[str, int],
+    value: str,
+    width: int,
     sec: str = "_sec",
     tie: str = "transaction_id",
-    bucket_seconds: int | None = None,
+    blocks: int = 8,
 ) -> DataFrame:
-    """Add aggregates over ``prior(key, W)`` for several widths in one exchange.
+    """Counts over several ``prior(key, W)`` and mean and spread of ``value`` over one, in linear time.
 
-    ``frames`` maps a width in seconds to ``{output: fn(window) -> Column}``.
-    ``bucket_seconds`` (at least the widest frame; default twice it) sets the
-    time bucket that partitions a key. Rows with a null key get null results.
+    ``counts`` maps an output to its width in seconds. Returns ``tie``, the
+    counts, and ``mean`` and ``std`` (population) of ``value`` over ``width``;
+    both are null without earlier rows, and ``std`` is exactly 0 where all values
+    are equal.
+
+    Time is cut into blocks of an eighth of each width. The rows of a frame are
+    then the end of one block, seven whole blocks, and the beginning of the row's
+    own. Ends and beginnings are running aggregates of a (key, block), whole
+    blocks come from one small row each, and count, mean and squared deviation of
+    the three are merged. Every row is read a fixed number of times, whatever the
+    share of its key, and no task holds more than one block of a key.
     """
-    widest = max(frames)
-    bucket = int(bucket_seconds or 2 * widest)
-    if bucket < widest:
-        raise ValueError("bucket_seconds must be at least the widest frame")
-    b = F.floor(F.col(sec) / F.lit(bucket)).cast("long")
-    carry = F.col(sec) >= (b + 1) * F.lit(bucket) - F.lit(widest)
-    work = (
-        df.withColumn("_home", b)
-        .withColumn("_bk", F.explode(F.when(carry, F.array(b, b + 1)).otherwise(F.array(b))))
-        .withColumn("_orig", F.col("_bk") == F.col("_home"))
-    )
-    part = Window.partitionBy(key, "_bk")
-    seq = F.row_number().over(part.orderBy(sec, tie)) - F.rank().over(part.orderBy(sec))
-    work = work.withColumn("_ord", F.col(sec) * F.lit(M) + seq)
-    outputs = {}
-    for width, aggs in frames.items():
-        w = part.orderBy("_ord").rangeBetween(-(int(width) * M + _HALF), -1)
-        for name, fn in aggs.items():
-            outputs[name] = fn(w)
-    work = work.withColumns(outputs)
-    return work.where("_orig").drop("_home", "_bk", "_orig", "_ord")
+    widths = sorted({width, *counts.values()})
+    if any(w % blocks for w in widths):
+        raise ValueError("blocks must divide every width")
+    entries = []
+    for w in widths:
+        block = F.floor(F.col(sec) / F.lit(w // blocks)).cast("long")
+        for probe in (0, 1):
+            entries.append(F.struct(
+                F.lit(w).alias("_w"), (block - blocks * probe).alias("_bk"), F.lit(probe).alias("_probe"),
+                (F.col(sec) - w * probe).alias("_at"), (F.lit(None) if probe else F.col(value)).cast("double").alias("_x")))
+    events = df.select(key, tie, F.explode(F.array(*entries)).alias("_e")).select(key, tie, "_e.*")
+
+    def figures(over: Callable[[Column], Column]) -> dict[str, Column]:
+        n = over(F.count(F.when(F.col("_probe") == 0, 1)))
+        return {"n": n, "mean": over(F.avg("_x")), "m2": over(F.var_pop("_x")) * over(F.count("_x")),
+                "low": over(F.min("_x")), "high": over(F.max("_x"))}
+
+    group = [key, "_w", "_bk"]
+    before = Window.partitionBy(*group).orderBy("_at", tie).rowsBetween(Window.unboundedPreceding, -1)
+    since = Window.partitionBy(*group).orderBy(F.desc("_at"), "_probe", tie).rowsBetween(Window.unboundedPreceding, 0)
+    own, rest = figures(lambda c: c.over(before)), figures(lambda c: c.over(since))
+    edges = events.select(
+        *group, tie, "_probe", *[F.when(F.col("_probe") == 0, own[f]).otherwise(rest[f]).alias(f) for f in own])
+
+    totals = events.where("_probe = 0").groupBy(*group).agg(*[c.alias(f) for f, c in figures(lambda c: c).items()])
+    between = Window.partitionBy(key, "_w").orderBy("_bk").rangeBetween(1 - blocks, -1)
+    whole = F.collect_list(F.struct("n", "mean", "m2")).over(between)
+
+    def joined(a: Column, b: Column) -> Column:
+        mean, m2 = _merged([(x["n"], x["mean"], x["m2"]) for x in (a, b)])
+        return F.struct((a["n"] + b["n"]).alias("n"), mean.alias("mean"), m2.alias("m2"))
+
+    empty = F.struct(F.lit(0).cast("long").alias("n"), F.lit(None).cast("double").alias("mean"), F.lit(0.0).alias("m2"))
+    middle = totals.select(
+        *group, F.aggregate(whole, empty, joined).alias("_all"), F.min("low").over(between).alias("low"), F.max("high").over(between).alias("high"))
+    middle = middle.select(*group, "_all.*", "low", "high").withColumnsRenamed({f: f"_{f}" for f in own})
+
+    rows = edges.join(middle, group, "left")
+    first = F.col("_probe") == 0  # whole blocks count once, with the row's own block
+    wide = F.col("_w") == width
+    picked = {f"_{f}_{name}": F.max(F.when(wide & when, F.col(c)))
+              for f in ("n", "mean", "m2")
+              for name, when, c in (("own", first, f), ("whole", first, f"_{f}"), ("rest", ~first, f))}
+    found = rows.groupBy(tie).agg(
+        *[F.sum(F.when(F.col("_w") == w, F.col("n") + F.when(first, F.coalesce("_n", F.lit(0))).otherwise(0))).alias(name)
+          for name, w in counts.items()],
+        *[c.alias(name) for name, c in picked.items()],
+        F.min(F.when(wide, F.least("low", F.when(first, F.col("_low"))))).alias("_low"),
+        F.max(F.when(wide, F.greatest("high", F.when(first, F.col("_high"))))).alias("_high"))
+    parts = [tuple(F.col(f"_{f}_{name}") for f in ("n", "mean", "m2")) for name in ("own", "whole", "rest")]
+    mean, squares = _merged(parts)
+    number = sum((F.coalesce(n, F.lit(0)) for n, _, _ in parts), F.lit(0))
+    return found.select(
+        tie, *counts, mean.alias("mean"),
+        F.when(F.col("_low") == F.col("_high"), F.lit(0.0)).when(number > 0, F.sqrt(squares / number)).alias("std"))
 
 
 def running_totals(
@@ -153,9 +208,13 @@ def next_value(
 
 
 def with_event_ord(df: DataFrame, key: str, sec: str = "_sec", tie: str = "transaction_id", out: str = "_ord") -> DataFrame:
-    """``sec * M + seq`` with ``seq`` the position by id among rows of the same key and second."""
-    w = Window.partitionBy(key, sec).orderBy(tie)
-    return df.withColumn(out, F.col(sec) * F.lit(M) + F.row_number().over(w) - 1)
+    """``sec * M + seq`` with ``seq`` the position by id among rows of the same key and second.
+
+    Fails where more than ``M / 2`` rows share a key and a second, as frames would then be wrong.
+    """
+    seq = F.row_number().over(Window.partitionBy(key, sec).orderBy(tie)) - 1
+    seq = F.when(seq < _HALF, seq).otherwise(F.raise_error(F.lit(f"more than {_HALF} rows share one {key} and second")).cast("int"))
+    return df.withColumn(out, F.col(sec) * F.lit(M) + seq)
 
 
 def sweep_prior_count(

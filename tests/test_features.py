@@ -1,8 +1,9 @@
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
-from payvigil.operators import cleaning, features
+from payvigil.operators import cleaning, features, windows
 from payvigil.settings import FEATURE_NAMES
 from payvigil.sources import raw
 from tests.conftest import assert_same, duck_for
@@ -115,9 +116,37 @@ def test_small_buckets_give_the_same_features(spark, data_dir):
     a = features.build_features(clean).toPandas()
     b = features.build_features(
         clean,
-        user_bucket_seconds=7 * 86400,
+        user_blocks=25,
         merchant_bucket_seconds=3600,
         device_bucket_seconds=86400,
         history_bucket_seconds=3600,
     )
     assert_same(b, a, "transaction_id")
+
+
+def test_busy_user(spark):
+    # One account makes all payments, every 40 seconds for ten days; amounts are made up.
+    n = 21_600
+    rows = spark.range(n).select(
+        F.format_string("t%05d", "id").alias("transaction_id"), F.lit("u").alias("user_id"),
+        F.concat(F.lit("m"), F.col("id") % 7).alias("merchant_id"), F.lit("d").alias("device_id"),
+        F.timestamp_seconds(1_704_448_811 + 40 * F.col("id")).cast("timestamp_ntz").alias("timestamp"),
+        (2e6 + F.pmod(F.hash("id"), F.lit(1000)) / 100).alias("amount"), F.lit("X").alias("location_city"),
+        F.lit(0).alias("is_international"))
+    got = features.build_features(rows).orderBy("transaction_id").toPandas()
+    assert got["user_txn_count_1h"].tolist() == [min(i, 90) for i in range(n)]
+    assert got["user_txn_count_24h"].tolist() == [min(i, 2160) for i in range(n)]
+    assert got["user_unique_merchants_24h"].tolist() == [min(i, 7) for i in range(n)]
+    away = got["amount"].to_numpy() - 2e6
+    for i in (1, 2, 500, 15_119, 15_121, n - 1):
+        past = away[max(0, i - 15_120) : i]
+        assert np.isclose(got["user_avg_amount_7d"][i] - 2e6, past.mean(), atol=1e-8)
+        z = (away[i] - past.mean()) / past.std() if past.std() > 0 else 0
+        assert np.isclose(got["user_amount_zscore_7d"][i], z, atol=1e-6)
+
+
+def test_too_many_rows_in_one_second_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(windows, "_HALF", 3)
+    rows = spark.range(5).select(F.col("id").cast("string").alias("transaction_id"), F.lit("m").alias("k"), F.lit(7).alias("_sec"))
+    with pytest.raises(Exception, match="share one k and second"):
+        windows.with_event_ord(rows, "k").collect()
