@@ -92,20 +92,21 @@ def trailing_summary(
 
     totals = events.where("_probe = 0").groupBy(*group).agg(*[c.alias(f) for f, c in figures(lambda c: c).items()])
     between = Window.partitionBy(key, "_w").orderBy("_bk").rangeBetween(1 - blocks, -1)
-    whole = F.collect_list(F.struct("n", "mean", "m2")).over(between)
+    wide = F.col("_w") == width
+    whole = F.collect_list(F.when(wide, F.struct("n", "mean", "m2"))).over(between)
 
     def joined(a: Column, b: Column) -> Column:
         mean, m2 = _merged([(x["n"], x["mean"], x["m2"]) for x in (a, b)])
         return F.struct((a["n"] + b["n"]).alias("n"), mean.alias("mean"), m2.alias("m2"))
 
     empty = F.struct(F.lit(0).cast("long").alias("n"), F.lit(None).cast("double").alias("mean"), F.lit(0.0).alias("m2"))
-    middle = totals.select(
-        *group, F.aggregate(whole, empty, joined).alias("_all"), F.min("low").over(between).alias("low"), F.max("high").over(between).alias("high"))
-    middle = middle.select(*group, "_all.*", "low", "high").withColumnsRenamed({f: f"_{f}" for f in own})
+    middle = totals.select(*group, F.sum("n").over(between).alias("_n"), whole.alias("_all"),
+                           F.min("low").over(between).alias("_low"), F.max("high").over(between).alias("_high"))
+    middle = middle.withColumn("_all", F.when(wide, F.aggregate("_all", empty, joined)))
+    middle = middle.select(*group, "_n", F.col("_all.mean").alias("_mean"), F.col("_all.m2").alias("_m2"), "_low", "_high")
 
     rows = edges.join(middle, group, "left")
     first = F.col("_probe") == 0  # whole blocks count once, with the row's own block
-    wide = F.col("_w") == width
     picked = {f"_{f}_{name}": F.max(F.when(wide & when, F.col(c)))
               for f in ("n", "mean", "m2")
               for name, when, c in (("own", first, f), ("whole", first, f"_{f}"), ("rest", ~first, f))}

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payvigil.operators import checks, cleaning, datasets, features, modeling, review, scoring, verdict_log
+from payvigil.operators import checks, cleaning, datasets, features, modeling, review, scoring, updates, verdict_log
 from payvigil.operators.features import FEATURE_COLUMNS
 from payvigil.settings import FEATURE_NAMES
 from payvigil.sources import models as model_io
@@ -186,6 +186,49 @@ def append_payments(store: TableStore, batch: DataFrame) -> DataFrame:
     return build_feature_table(store, stored_payments(store))
 
 
+def apply_late_payments(store: TableStore, batch: DataFrame) -> DataFrame:
+    """Bring stored payments and features up to date with a batch of raw payments, whatever its order.
+
+    Only features that the batch can affect are computed anew, from the rows they
+    depend on; all others are carried over. Returns the stored features with
+    ``change``: ``added``, ``changed`` or ``unchanged`` by this run.
+
+    The changed places are stored before the payments and cleared after the
+    features. A run that stops in between leaves them behind, and the next one,
+    with the same batch or another, finishes their features too.
+    """
+    stored = stored_payments(store)
+    columns = [f.name for f in schemas.PAYMENTS.fields]
+    batch = batch.select(*columns)
+    clean, rejected = updates.settle_batch(stored, store.read("payments_quarantine"), batch)
+    store.write(clean, "settled_batch")
+    clean = store.read("settled_batch")
+    ids = batch.select("transaction_id").distinct()
+    places = updates.payment_changes(stored.join(ids, "transaction_id", "left_semi"), clean)
+    if store.exists("changed_places"):
+        places = places.unionByName(store.read("changed_places")).distinct()
+    store.write(places, "changed_places")
+
+    others = store.read("payments_quarantine").join(ids, "transaction_id", "left_anti")
+    store.write(others.unionByName(rejected), "payments_quarantine")
+    store.write(updates.replace_rows(stored, ids, clean, "transaction_id"), "transactions", partition_by="event_date")
+    payments, places = stored_payments(store), store.read("changed_places")
+
+    old = store.read("features")
+    store.write(updates.affected_payments(payments, places), "affected_payments")
+    affected = store.read("affected_payments")
+    store.write(updates.rebuilt_features(payments, affected), "rebuilt_features")
+    rebuilt = store.read("rebuilt_features")
+    store.write(updates.feature_changes(old, rebuilt), "feature_changes")
+    gone = affected.union(places.select("transaction_id")).distinct()
+    dated = rebuilt.withColumn("feature_date", F.to_date("feature_timestamp"))
+    store.write(updates.replace_rows(old, gone, dated, "transaction_id"), "features", partition_by="feature_date")
+    feats = store.read("features").select(*FEATURE_COLUMNS)
+    leakage_gate(store, feats, payments)
+    store.write(places.limit(0), "changed_places")
+    return updates.update_by_key(feats, store.read("feature_changes"), "transaction_id", {"change": F.lit("unchanged")})
+
+
 def train_models(
     spark: SparkSession,
     store: TableStore,

@@ -160,6 +160,15 @@ def append_late_payments(spark: SparkSession, feeds_dir: str, cutoff: str = "202
     return jobs.append_payments(store, feed.where(F.col("received_at") > cut))
 
 
+def incremental_feature_rebuild(spark: SparkSession, feeds_dir: str, cutoff: str = "2025-03-20 00:00:00") -> DataFrame:
+    """Features after the rows received later than ``cutoff`` came as a batch, with what it changed."""
+    store = _store(spark, "incremental_feature_rebuild")
+    feed = Feeds(spark, feeds_dir).raw("payments")
+    late = F.col("received_at") > F.lit(cutoff).cast("timestamp_ntz")
+    jobs.build_feature_table(store, jobs.ingest_payments(store, feed.where(~late)))
+    return jobs.apply_late_payments(store, feed.where(late))
+
+
 def reload_payments_replace(spark: SparkSession, feeds_dir: str) -> DataFrame:
     f = Feeds(spark, feeds_dir)
     store = _store(spark, "reload_payments_replace")
