@@ -54,6 +54,18 @@ def ntz_literal(value: str) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
+def look_back_start(end: str | Column, seconds: int) -> Column:
+    """First moment of a look-back of ``seconds`` that ends at ``end``; payments at that moment belong to it."""
+    return add_seconds(end, F.lit(-int(seconds)))
+
+
+def iso_text(c: str | Column) -> Column:
+    """ISO text in UTC, such as ``2025-04-02T00:00:00+00:00``, with six more digits where there is a fraction."""
+    text = col_of(c).cast("string")
+    fraction = F.when(F.length(text) > 19, F.rpad(F.substring(text, 20, 7), 7, "0")).otherwise("")
+    return F.concat(F.replace(F.substring(text, 1, 19), F.lit(" "), F.lit("T")), fraction, F.lit("+00:00"))
+
+
 def hour_of_day(c: str | Column) -> Column:
     return F.hour(col_of(c)).cast("int")
 

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payvigil.operators import checks, cleaning, datasets, features, modeling, review, scoring, updates, verdict_log
+from payvigil.operators import calibration, checks, cleaning, datasets, features, modeling, review, scoring, updates, verdict_log
 from payvigil.operators.features import FEATURE_COLUMNS
+from payvigil.operators.ordering import materialize
 from payvigil.settings import FEATURE_NAMES
 from payvigil.sources import models as model_io
 from payvigil.sources import raw, schemas
@@ -124,6 +125,16 @@ def leakage_gate(store: TableStore, feats: DataFrame, payments: DataFrame) -> Da
     return stored
 
 
+def recalibrate_scores(store: TableStore, scores: DataFrame, labels: DataFrame) -> DataFrame:
+    """Fit each version's calibration curve, save it below ``calibration/`` for later runs, and store calibrated scores."""
+    scores = materialize(scores)
+    curves = calibration.fit_calibration(scores, labels)
+    for version, curve in curves.items():
+        curve.write().overwrite().save(f"{store.root}/calibration/{version}")
+    store.write(calibration.recalibrate(scores, curves), "calibrated_scores")
+    return store.read("calibrated_scores")
+
+
 def score_with_weights(
     store: TableStore, feats: DataFrame, weights: DataFrame, version: str, scored_at: str
 ) -> DataFrame:

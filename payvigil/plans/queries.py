@@ -20,8 +20,10 @@ from payvigil.operators import (
     modeling,
     monitoring,
     review,
+    rings,
     rules,
     scoring,
+    serving,
     stats,
     verdict_log,
     whatif,
@@ -32,7 +34,7 @@ from payvigil.plans import jobs
 from payvigil.session import run_root
 from payvigil.settings import DEFAULTS, FEATURE_NAMES
 from payvigil.sources import models as model_io
-from payvigil.sources import raw, schemas
+from payvigil.sources import exports, raw, schemas
 from payvigil.sources.store import TableStore
 
 SCORED_AT = DEFAULTS.extraction_time
@@ -227,6 +229,30 @@ def feature_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return checks.feature_report(f.features(payments), payments, FEATURE_NAMES)
 
 
+# Accounts, serving and hand-over ------------------------------------------------
+
+
+def link_accounts_by_device(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = Feeds(spark, feeds_dir)
+    payments = f.payments()
+    return rings.account_rings(payments, f.labels(payments))
+
+
+def recalibrate_scores(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f, store = Feeds(spark, feeds_dir), _store(spark, "recalibrate_scores")
+    return jobs.recalibrate_scores(store, f.latest_scores(), f.labels())
+
+
+def publish_serving_state(spark: SparkSession, feeds_dir: str, as_of: str = "2025-03-20 00:00:00") -> DataFrame:
+    store = _store(spark, "publish_serving_state")
+    store.write(serving.serving_state(Feeds(spark, feeds_dir).payments(), as_of), "serving_state")
+    return store.read("serving_state")
+
+
+def export_scores(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return exports.export_scores(Feeds(spark, feeds_dir).latest_scores(), f"{run_root(spark, 'export_scores')}/scores")
+
+
 # Statistics and labels ---------------------------------------------------------
 
 
