@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payvigil.functions import timecols
 from payvigil.operators import (
     checks,
     cleaning,
@@ -679,7 +680,9 @@ def stream_ingest_payments(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
     root = run_root(spark, "stream_ingest_payments")
     stream_jobs.ingest_payments_stream(spark, _feed_stream(spark, feeds_dir, "payments"), root).awaitTermination()
-    return stream_jobs.clean_from_state(stream_jobs.payment_state(spark, root)).select(*CLEAN_COLUMNS)
+    store = TableStore(spark, f"{root}/tables")
+    store.write(stream_jobs.streamed_payments(spark, root).current(), "transactions", partition_by="event_date")
+    return store.read("transactions").select(*CLEAN_COLUMNS)
 
 
 def stream_label_join(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -689,31 +692,43 @@ def stream_label_join(spark: SparkSession, feeds_dir: str) -> DataFrame:
     stream_jobs.label_join_stream(
         spark, _feed_stream(spark, feeds_dir, "payments"), _feed_stream(spark, feeds_dir, "fraud_labels"), root
     ).awaitTermination()
-    return stream_jobs.read_labeled(spark, root)
+    return stream_jobs.labeled_stream(spark, root).current()
 
 
-def _arrivals(spark: SparkSession, feeds_dir: str, root: str) -> DataFrame:
-    """Clean payments with the arrival time of their kept copy, stored once as the stream source."""
-    store = TableStore(spark, root)
-    if not store.exists("arrivals"):
-        clean = cleaning.clean_payments(raw.read_payments(spark, feeds_dir), keep_received_at=True)
-        store.write(clean.drop("event_date"), "arrivals")
-    return spark.readStream.schema(schemas.PAYMENTS).parquet(store.current_path("arrivals"))
+def _features_on_arrival(spark: SparkSession, feeds_dir: str, root: str, periods: int) -> None:
+    """Let clean payments arrive in ``periods`` parts by arrival time, and run the feature stream after each.
+
+    Every run but the first resumes from the checkpoint of the one before.
+    """
+    from payvigil.streaming import jobs as stream_jobs
+
+    store, folder = TableStore(spark, root), f"{root}/arrivals"
+    clean = cleaning.clean_payments(raw.read_payments(spark, feeds_dir), keep_received_at=True)
+    store.write(clean.select(*[f.name for f in schemas.PAYMENTS.fields]), "clean")
+    clean, arrival = store.read("clean"), timecols.epoch_micros("received_at")
+    cuts = clean.select(F.percentile_approx(arrival, [i / periods for i in range(1, periods)])).first()[0] or []
+    for low, high in zip([None, *cuts], [*cuts, None], strict=True):
+        part = clean if low is None else clean.where(arrival > low)
+        part = part if high is None else part.where(arrival <= high)
+        part.write.mode("append").parquet(folder)
+        stream = spark.readStream.schema(schemas.PAYMENTS).parquet(folder)
+        stream_jobs.arrival_features_stream(spark, stream, root).awaitTermination()
 
 
-def stream_incremental_features(spark: SparkSession, feeds_dir: str) -> DataFrame:
+def stream_incremental_features(spark: SparkSession, feeds_dir: str, periods: int = 3) -> DataFrame:
     from payvigil.streaming import jobs as stream_jobs
 
     root = run_root(spark, "stream_incremental_features")
-    stream_jobs.arrival_features_stream(spark, _arrivals(spark, feeds_dir, root), root).awaitTermination()
+    _features_on_arrival(spark, feeds_dir, root, periods)
     return stream_jobs.read_arrival_features(spark, root).select(*FEATURE_COLUMNS)
 
 
-def stream_score_payments(spark: SparkSession, feeds_dir: str, version: str = DEFAULTS.scoring_version) -> DataFrame:
+def stream_score_payments(spark: SparkSession, feeds_dir: str, version: str = DEFAULTS.scoring_version,
+                          periods: int = 3) -> DataFrame:
     from payvigil.streaming import jobs as stream_jobs
 
     root = run_root(spark, "stream_score_payments")
-    stream_jobs.arrival_features_stream(spark, _arrivals(spark, feeds_dir, root), root).awaitTermination()
+    _features_on_arrival(spark, feeds_dir, root, periods)
     weights = raw.read_model_weights(spark, feeds_dir)
     stream_jobs.score_stream(
         spark, stream_jobs.stream_arrival_features(spark, root), weights, version, root
