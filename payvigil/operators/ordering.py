@@ -1,12 +1,10 @@
 """Global positions, running totals and exact percentiles without a single-partition window.
 
-An unpartitioned window sends every row to one task. Instead the order is cut
-into buckets that preserve it: approximate quantiles of the leading sort key
-give cut points, and a value that equals a cut point gets a bucket of its own,
-so a heavily repeated value (many equal scores) is isolated and can be split
-again by the next sort key. Per-bucket totals form a small table whose running
-sums are each bucket's offset; rows are then numbered inside their bucket.
-Everything is exact; only the bucket boundaries are approximate.
+An unpartitioned window sends every row to one task. Instead rows are dealt to
+ranges of the full sort order, whose number adaptive execution fits to their size.
+One row for each range, with running sums over the ranges before, gives its
+offset; rows are then numbered inside their range. As the order ends with a unique
+key, a value that very many rows share is spread over ranges like any other.
 """
 
 from __future__ import annotations
@@ -16,8 +14,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payvigil.functions import timecols
-
 OrderKey = tuple[str, bool]  # (column, ascending)
 
 
@@ -35,132 +31,55 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _numeric_key(df: DataFrame, name: str, ascending: bool) -> Column:
-    dtype = df.schema[name].dataType.typeName()
-    c = F.col(name)
-    if dtype in ("timestamp_ntz", "timestamp"):
-        c = timecols.epoch_micros(c)
-    elif dtype == "string":
-        # The first seven UTF-8 bytes as a number: never decreases in text order.
-        c = F.conv(F.rpad(F.substring(F.hex(c), 1, 14), 14, "0"), 16, 10).cast("long")
-    c = c.cast("double")
-    return c if ascending else -c
-
-
-def _bucket_of(value: Column, cuts: Column) -> Column:
-    """Monotone bucket index; values equal to a cut point get an odd bucket of their own.
-
-    ``cuts`` are distinct, so the count at or below a value is the count below
-    it plus one when it is a cut point (a compiled ``array_contains`` scan).
-    """
-    below = F.size(F.filter(cuts, lambda c: c < value))
-    return (below * 2 + F.when(F.array_contains(cuts, value), 1).otherwise(0)).cast("int")
-
-
-def _is_numeric(df: DataFrame, name: str) -> bool:
-    return df.schema[name].dataType.typeName() in (
-        "integer",
-        "long",
-        "short",
-        "byte",
-        "double",
-        "float",
-        "timestamp_ntz",
-        "timestamp",
-        "decimal",
-        "string",
-    )
-
-
 def ordered_prefix(
     df: DataFrame,
     order: Sequence[OrderKey],
     group_cols: Sequence[str] = (),
     sums: Mapping[str, Column] | None = None,
     position_col: str | None = "position",
-    buckets: int = 128,
-    accuracy: int = 20000,
-    checkpoint: bool = True,
     totals: bool = False,
 ) -> DataFrame:
     """Add a zero-based ``position_col`` in ``order`` (per group) and inclusive running sums.
 
     With ``totals`` the group's row count (``_total_rows``) and the group
     total of each sum (``_total_<name>``) are added too, taken from the small
-    bucket table, so callers need no second pass over the input.
+    range table, so callers need no second pass over the input.
 
-    ``order`` must be a total order (end with a unique key). Keys are numeric,
-    timestamps or text; the second key splits runs of equal first keys. ``sums`` maps output names to numeric expressions whose
-    running totals, in order and including the row itself, are added.
+    ``order`` must be a total order (end with a unique key). ``sums`` maps output
+    names to numeric expressions whose running totals, in order and including the
+    row itself, are added. All columns of ``df`` are stored once on the way, so
+    callers pass only those that they need.
     """
-    sums = dict(sums or {})
-    group_cols = list(group_cols)
-    first, first_asc = order[0]
-    second = order[1] if len(order) > 1 and _is_numeric(df, order[1][0]) else None
-
-    work = df.withColumn("_k1", _numeric_key(df, first, first_asc))
-    qs = [i / buckets for i in range(1, buckets)]
-    cut_aggs = [F.array_distinct(F.percentile_approx("_k1", qs, accuracy)).alias("_c1")]
-    if second is not None:
-        work = work.withColumn("_k2", _numeric_key(df, second[0], second[1]))
-        cut_aggs.append(F.array_distinct(F.percentile_approx("_k2", qs, accuracy)).alias("_c2"))
-    if checkpoint:
-        # The input feeds the cut points, the bucket totals and the numbering.
-        work = materialize(work)
-
-    if group_cols:
-        cuts = work.groupBy(*group_cols).agg(*cut_aggs)
-        work = work.join(cuts, group_cols, "left")
-    else:
-        # One row whatever the input size: safe to broadcast.
-        cuts = work.agg(*cut_aggs)
-        work = work.crossJoin(F.broadcast(cuts))
-
-    b1 = _bucket_of(F.col("_k1"), F.coalesce(F.col("_c1"), F.array().cast("array<double>")))
-    work = work.withColumn("_b1", b1)
-    if second is not None:
-        b2 = _bucket_of(F.col("_k2"), F.coalesce(F.col("_c2"), F.array().cast("array<double>")))
-        work = work.withColumn("_b2", F.when(F.col("_b1") % 2 == 1, b2).otherwise(F.lit(0)))
-    else:
-        work = work.withColumn("_b2", F.lit(0))
-    work = work.drop("_c1", "_c2")
-    for name, expr in sums.items():
-        work = work.withColumn(f"_v_{name}", expr)
+    sums, group_cols = dict(sums or {}), list(group_cols)
+    sort = [F.col(c).asc() if asc else F.col(c).desc() for c, asc in order]
+    work = df.withColumns({f"_v_{name}": expr for name, expr in sums.items()}) if sums else df
+    # The ranges are drawn from a sample, so they must be stored before two branches read them.
+    work = materialize(work.repartitionByRange(*group_cols, *sort).withColumn("_range", F.spark_partition_id()))
 
-    bucket_keys = group_cols + ["_b1", "_b2"]
-    bucket_totals = work.groupBy(*bucket_keys).agg(
-        F.count(F.lit(1)).alias("_n"), *[F.sum(f"_v_{n}").alias(f"_s_{n}") for n in sums]
-    )
-    before = Window.partitionBy(*group_cols).orderBy("_b1", "_b2").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    keys = [*group_cols, "_range"]
+    sizes = work.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), *[F.sum(f"_v_{n}").alias(f"_s_{n}") for n in sums])
+    before = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*group_cols)
     extra = []
     if totals:
-        extra = [F.sum("_n").over(whole).alias("_total_rows")] + [
-            F.sum(f"_s_{n}").over(whole).alias(f"_total_{n}") for n in sums
-        ]
-    offsets = bucket_totals.select(
-        *bucket_keys,
+        extra = [F.sum("_n").over(whole).alias("_total_rows"), *[F.sum(f"_s_{n}").over(whole).alias(f"_total_{n}") for n in sums]]
+    offsets = sizes.select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys],
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n"),
         *[F.sum(f"_s_{n}").over(before).alias(f"_off_{n}") for n in sums],
         *extra,
     )
-    work = work.join(offsets, bucket_keys, "inner")
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+    work = work.join(offsets, same).drop(*[f"_k_{k}" for k in keys])
 
-    sort = [F.col(c).asc() if asc else F.col(c).desc() for c, asc in order]
-    within = Window.partitionBy(*bucket_keys).orderBy(*sort)
+    within = Window.partitionBy(*keys).orderBy(*sort)
     running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cols = {}
+    cols = {n: F.coalesce(F.col(f"_off_{n}"), F.lit(0)) + F.sum(f"_v_{n}").over(running) for n in sums}
     if position_col:
         cols[position_col] = (F.col("_off_n") + F.row_number().over(within) - 1).cast("long")
-    for n in sums:
-        cols[n] = F.coalesce(F.col(f"_off_{n}"), F.lit(0)) + F.sum(f"_v_{n}").over(running)
-    out = work.withColumns(cols)
-    drop = ["_k1", "_k2", "_b1", "_b2", "_off_n"] + [f"_off_{n}" for n in sums] + [
-        f"_v_{n}" for n in sums
-    ]
-    return out.drop(*[c for c in drop if c in out.columns])
+    return work.withColumns(cols).drop("_range", "_off_n", *[f"_off_{n}" for n in sums], *[f"_v_{n}" for n in sums])
 
 
 def exact_percentiles(
@@ -169,80 +88,32 @@ def exact_percentiles(
     qs: Sequence[float],
     group_cols: Sequence[str] = (),
     prefix: str = "p",
-    buckets: int = 128,
-    accuracy: int = 20000,
+    weight: str | None = None,
 ) -> DataFrame:
     """Exact percentiles with linear interpolation between order statistics.
 
-    Approximate quantiles cut each group's values into ordered buckets (a
-    value equal to a cut point gets a bucket of its own); a small table of
-    bucket sizes and offsets tells which bucket holds each wanted rank. A
-    bucket of one repeated value gives its value directly; only the other
-    wanted buckets (at most two per requested q) are sorted, so no task ever
-    holds all values and most rows are never sorted. Returns one row per group
-    with ``n`` and one column per q named ``{prefix}_{i}`` in the order of
-    ``qs``. Null values are ignored.
+    Equal values are counted first, so a value that most rows share is one row
+    from then on. Running counts over the distinct values tell which of them holds
+    each wanted rank. Returns one row per group with ``n`` and one column per q
+    named ``{prefix}_{i}`` in the order of ``qs``. Null values are ignored.
+    ``weight`` names a column that tells how many rows each row stands for.
     """
     group_cols = list(group_cols)
     keys = group_cols or ["_all"]
-    vals = df.select(*group_cols, F.col(value_col).alias("_v")).where(F.col("_v").isNotNull())
-    if not group_cols:
-        vals = vals.withColumn("_all", F.lit(0))
-    # Read three times: for the cut points, the bucket sizes and the wanted buckets.
-    vals = materialize(vals.withColumn("_k", F.col("_v").cast("double")))
-    cut_qs = [i / buckets for i in range(1, buckets)]
-    cuts = vals.groupBy(*keys).agg(F.array_distinct(F.percentile_approx("_k", cut_qs, accuracy)).alias("_c"))
-    # One row per group; Spark broadcasts it when its measured size allows.
-    work = vals.join(cuts, keys, "left")
-    work = work.withColumn(
-        "_b", _bucket_of(F.col("_k"), F.coalesce(F.col("_c"), F.array().cast("array<double>")))
-    ).drop("_c", "_k")
-    sizes = work.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_vmin"))
-    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        *keys,
-        "_b",
-        "_n",
-        "_vmin",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
-        F.sum("_n").over(Window.partitionBy(*keys)).alias("n"),
-    )
-    # The wanted ranks of each group: both order statistics around each q.
-    wanted = []
-    for i, q in enumerate(qs):
-        rank = (F.col("n") - 1).cast("double") * F.lit(float(q))
-        for side, r in (("lo", F.floor(rank)), ("hi", F.ceil(rank))):
-            wanted.append(
-                F.struct(
-                    F.lit(i).alias("_q"),
-                    F.lit(side).alias("_side"),
-                    r.cast("long").alias("_rank"),
-                    (rank - F.floor(rank)).alias("_fr"),
-                )
-            )
-    ranks = offsets.select(*keys, "n").distinct().select(*keys, "n", F.explode(F.array(*wanted)).alias("_w"))
-    ranks = ranks.select(*keys, "n", "_w.*")
-    located = ranks.join(offsets.drop("n"), keys).where(
-        (F.col("_rank") >= F.col("_off")) & (F.col("_rank") < F.col("_off") + F.col("_n"))
-    )
-    single = (F.col("_b") % 2 == 1) | (F.col("_n") == 1)
-    direct = located.where(single).select(*keys, "n", "_q", "_side", "_fr", F.col("_vmin").alias("_val"))
-    to_sort = located.where(~single).select(*keys, "_b", "n", "_q", "_side", "_fr", (F.col("_rank") - F.col("_off")).alias("_local"))
-    sorted_rows = work.join(to_sort.select(*keys, "_b").distinct(), keys + ["_b"], "left_semi").withColumn(
-        "_local", (F.row_number().over(Window.partitionBy(*keys, "_b").orderBy("_v")) - 1).cast("long")
-    )
-    picked = sorted_rows.join(to_sort, keys + ["_b", "_local"]).select(
-        *keys, "n", "_q", "_side", "_fr", F.col("_v").alias("_val")
-    )
-    found = direct.unionByName(picked)
+    rows = df.withColumn("_all", F.lit(0)) if not group_cols else df
+    number = F.sum(weight) if weight else F.count(F.lit(1))
+    values = rows.where(F.col(value_col).isNotNull()).groupBy(*keys, F.col(value_col).alias("_v")).agg(number.alias("_times"))
+    ranked = ordered_prefix(values, [("_v", True)], keys, {"_upto": F.col("_times")}, position_col=None, totals=True)
     aggs = []
-    for i, _ in enumerate(qs):
-        this = F.col("_q") == i
-        vlo = F.max(F.when(this & (F.col("_side") == "lo"), F.col("_val")))
-        vhi = F.max(F.when(this & (F.col("_side") == "hi"), F.col("_val")))
-        fr = F.max(F.when(this, F.col("_fr")))
-        aggs.append((vlo + (vhi - vlo) * fr).alias(f"{prefix}_{i}"))
-    result = found.groupBy(*keys, "n").agg(*aggs)
+    for i, q in enumerate(qs):
+        rank = (F.col("_total__upto") - 1).cast("double") * F.lit(float(q))
+
+        def at(r: Column) -> Column:
+            return F.max(F.when((r < F.col("_upto")) & (r >= F.col("_upto") - F.col("_times")), F.col("_v")))
+
+        low, high = at(F.floor(rank)), at(F.ceil(rank))
+        aggs.append((low + (high - low) * F.max(rank - F.floor(rank))).alias(f"{prefix}_{i}"))
+    result = ranked.groupBy(*keys).agg(F.max("_total__upto").alias("n"), *aggs)
     return result.drop("_all") if not group_cols else result
 
 

@@ -400,7 +400,7 @@ def score_drift(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def feature_drift(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return monitoring.feature_drift(Feeds(spark, feeds_dir).features())
+    return monitoring.feature_drift(Feeds(spark, feeds_dir).features(reuse=True))
 
 
 def score_psi_between_runs(spark: SparkSession, feeds_dir: str, baseline_version: str = "risk_lr_2025_03",

@@ -1,10 +1,19 @@
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from payvigil.operators.ordering import exact_percentiles, ordered_prefix
 
 
+@pytest.fixture(autouse=True, params=["true", "false"], ids=["one-range", "many-ranges"])
+def ranges(spark, request):
+    """Small tables would all fall into one range; without coalescing they spread over eight."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", request.param)
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_positions_and_running_sums_with_heavy_ties(spark):
     rng = np.random.default_rng(3)
     n = 3000
@@ -12,7 +21,7 @@ def test_positions_and_running_sums_with_heavy_ties(spark):
     score = np.where(rng.random(n) < 0.33, 0.001, np.round(rng.random(n), 3))
     pdf = pd.DataFrame({"id": [f"k{i:05d}" for i in range(n)], "score": score, "w": rng.integers(0, 3, n)})
     df = spark.createDataFrame(pdf)
-    got = ordered_prefix(df, [("score", False), ("id", True)], sums={"cum": F.col("w")}, buckets=16).toPandas()
+    got = ordered_prefix(df, [("score", False), ("id", True)], sums={"cum": F.col("w")}).toPandas()
     exp = pdf.sort_values(["score", "id"], ascending=[False, True]).reset_index(drop=True)
     exp["position"] = np.arange(n)
     exp["cum"] = exp["w"].cumsum()
@@ -24,7 +33,7 @@ def test_positions_and_running_sums_with_heavy_ties(spark):
 def test_grouped_positions(spark):
     rng = np.random.default_rng(5)
     pdf = pd.DataFrame({"g": rng.integers(0, 4, 800), "t": rng.integers(0, 50, 800), "id": [f"r{i}" for i in range(800)]})
-    got = ordered_prefix(spark.createDataFrame(pdf), [("t", True), ("id", True)], ["g"], buckets=8).toPandas()
+    got = ordered_prefix(spark.createDataFrame(pdf), [("t", True), ("id", True)], ["g"]).toPandas()
     exp = pdf.sort_values(["g", "t", "id"]).copy()
     exp["position"] = exp.groupby("g").cumcount()
     m = got.merge(exp, on="id", suffixes=("", "_e"))
@@ -53,10 +62,9 @@ def test_grouped_exact_percentiles_with_ties_and_tiny_groups(spark):
     }
     pdf = pd.concat([pd.DataFrame({"g": g, "v": v}) for g, v in parts.items()], ignore_index=True)
     qs = [0.0, 0.05, 0.5, 0.7, 0.95, 1.0]
-    for buckets in (4, 128):
-        got = {r["g"]: r for r in exact_percentiles(spark.createDataFrame(pdf), "v", qs, ["g"], buckets=buckets).collect()}
-        assert set(got) == set(parts)
-        for g, v in parts.items():
-            assert got[g]["n"] == len(v)
-            for i, q in enumerate(qs):
-                assert abs(got[g][f"p_{i}"] - np.percentile(v, q * 100)) < 1e-12, (g, q, buckets)
+    got = {r["g"]: r for r in exact_percentiles(spark.createDataFrame(pdf), "v", qs, ["g"]).collect()}
+    assert set(got) == set(parts)
+    for g, v in parts.items():
+        assert got[g]["n"] == len(v)
+        for i, q in enumerate(qs):
+            assert abs(got[g][f"p_{i}"] - np.percentile(v, q * 100)) < 1e-12, (g, q)
