@@ -14,7 +14,7 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payvigil.session import shared_root, ship_package
@@ -61,20 +61,27 @@ def maximal_conversations(conversations: DataFrame) -> DataFrame:
     return whole.join(begun, "digest", "left_anti").select("conv_id", "copies")
 
 
+def _unmarked(text: Column) -> Column:
+    """Break turn marks by a space."""
+    return F.regexp_replace(text, r"<\|(im_start|im_end)\|>", "<| $1|>")
+
+
 def format_chats(conversations: DataFrame) -> DataFrame:
     """Render the maximal conversations: ``conv_id``, ``n_turns``, ``copies``, ``text``.
 
     ``conversations`` has ``conv_id``, ``turn``, ``role`` and ``text``; other
     columns are ignored. Turns are put in the order of ``turn`` (those without a
     number come first); a turn logged twice counts once. Rows without a
-    ``conv_id`` belong to no conversation. Turn marks inside a text are broken
-    by a space, so a text can't open or close a turn.
+    ``conv_id`` belong to no conversation. Turn marks inside a text or a role are
+    broken by a space, and line ends in a role become spaces, so neither can open
+    or close a turn. An empty table gives no rows. A conversation is held in
+    memory whole, with all its texts.
     """
     kept = maximal_conversations(conversations)
-    text = F.regexp_replace(F.coalesce("text", F.lit("")), r"<\|(im_start|im_end)\|>", "<| $1|>")
-    rows = conversations.where(F.col("conv_id").isNotNull()).select(F.col("conv_id").cast("long"), *_turn(text))
+    rows = conversations.where(F.col("conv_id").isNotNull()).select(F.col("conv_id").cast("long"), *_turn(F.coalesce("text", F.lit(""))))
     turns = rows.join(kept, "conv_id").groupBy("conv_id").agg(
         F.first("copies").alias("copies"), F.array_sort(F.collect_set(F.struct("turn", "role", "text"))).alias("turns"))
-    line = lambda t: F.concat(F.lit(OPEN), t["role"], F.lit("\n"), t["text"], F.lit(CLOSE + "\n"))
+    line = lambda t: F.concat(
+        F.lit(OPEN), F.regexp_replace(_unmarked(t["role"]), r"[\r\n]+", " "), F.lit("\n"), _unmarked(t["text"]), F.lit(CLOSE + "\n"))
     return turns.select("conv_id", F.size("turns").alias("n_turns"), "copies",
                         F.array_join(F.transform("turns", line), "").alias("text"))

@@ -163,7 +163,7 @@ def top_inner_products(vectors: DataFrame, is_query, k: int = 20, pivots: int =
     # Block numbers only, one for each few thousand vectors.
     numbers = [r["id"] for r in stored.select("id").collect()]
     query_numbers = [r["id"] for r in asked.select("id").collect()]
-    every = lambda ids: F.explode(F.from_json(F.lit(str(ids)), "array<long>"))
+    every = lambda ids: F.explode(F.from_json(F.lit(str(ids)), "array<long>"))
     left = asked.select(F.col("id").alias("q"), every(numbers).alias("v"), F.col("ids").alias("query_ids"),
                         F.col("vectors").alias("queries"), F.col("pivots").alias("query_pivots"))
     right = stored.select(every(query_numbers).alias("q"), F.col("id").alias("v"), "ids", "vectors", "pivots")
@@ -173,7 +173,7 @@ def top_inner_products(vectors: DataFrame, is_query, k: int = 20, pivots: int =
             for i in range(batch.num_rows):
                 row = {name: batch.column(j)[i].as_py() for j, name in enumerate(batch.schema.names)}
                 query_ids, ids = np.frombuffer(row["query_ids"], np.int64), np.frombuffer(row["ids"], np.int64)
-                matrix = lambda name, n, t: np.frombuffer(row[name], t).reshape(n, -1)
+                matrix = lambda name, n, t: np.frombuffer(row[name], t).reshape(n, -1)
                 q, v, score = best_in_block(
                     matrix("queries", len(query_ids), kind), query_ids, matrix("query_pivots", len(query_ids), np.float32),
                     matrix("vectors", len(ids), kind), ids, matrix("pivots", len(ids), np.float32), longest, k)

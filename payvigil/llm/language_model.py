@@ -271,7 +271,7 @@ def score_documents(docs: DataFrame, held_out=None) -> DataFrame:
                 hashes = block.word_hashes()
                 held, logs, classes = words.value.find(hashes, _endings(block))
                 tokens, one, two, bounds = _contexts(block, classes)
-                sums = lambda x, at: np.diff(np.concatenate([[0], np.cumsum(x, dtype=float)])[at])
+                sums = lambda x, at: np.diff(np.concatenate([[0], np.cumsum(x, dtype=float)])[at])
                 chosen = near[one, tokens] + far[two, tokens] - constants[one, two] - within[tokens]
                 rare = np.flatnonzero(~held)
                 parts = np.searchsorted(rare, block.bounds)

@@ -80,7 +80,7 @@ def test_word_search_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(lexical_search, "ROUND_BYTES", 900)
     r = random.Random(5)
     words = ["".join(r.choices("abcdeéß7Z", k=r.randint(1, 6))) for _ in range(700)]
-    prose = lambda n: r.choice([" ", "-", "\n"]).join(words[min(int(r.expovariate(0.01)), 699)] for _ in range(n))
+    prose = lambda n: r.choice([" ", "-", "\n"]).join(words[min(int(r.expovariate(0.01)), 699)] for _ in range(n))
     texts = [None, "", " \t\n", "ÀB c_d", "x" * 70_000, prose(40_000)] + [prose(r.randint(1, 80)) for _ in range(900)]
     docs = [*enumerate(texts), *((2000 + i, texts[20 + i % 3]) for i in range(40))]
     items = [(i, prose(r.randint(1, 30))) for i in range(30)] + [(50, None), (51, ""), (52, "nowhere"), (53, texts[9]), (54, "x" * 70_000)]
