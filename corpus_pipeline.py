@@ -8,7 +8,7 @@ rerun repeats one stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payvigil.llm import line_dedup, mixing, ngram_join, packing, quality_classifier
@@ -17,27 +17,48 @@ from payvigil.session import run_root
 MIN_QUALITY = 0.3
 
 
+def _named(name: str) -> Column:
+    """The column of exactly this name, dots and all."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def _wrapped(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and the whole ``row``, so that a stage's own columns never meet those of the documents."""
+    return docs.select("doc_id", "text", F.struct(*[_named(c) for c in docs.columns]).alias("row"))
+
+
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents whose quality score, learned from the labels, is at least ``MIN_QUALITY``."""
-    model = quality_classifier.train(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return quality_classifier.score(docs, model).where(F.col("quality_score") >= MIN_QUALITY).select(*docs.columns)
+    model = quality_classifier.train(docs.select("doc_id", "text"), spark.read.parquet(f"{tables_dir}/labels.parquet"))
+    return quality_classifier.score(_wrapped(docs), model).where(F.col("quality_score") >= MIN_QUALITY).select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Remove lines that repeat an earlier one, and documents of which nothing is left."""
-    rows = line_dedup.dedup_lines(docs)
-    empty = (F.col("removed_lines") > 0) & (F.trim("text") == "")
-    length = F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
-    return rows.where(~F.coalesce(empty, F.lit(False))).withColumn("n_chars", length).select(*docs.columns)
+    """Remove lines that repeat an earlier one, and documents of which nothing is left.
+
+    ``n_chars`` follows the new text where documents have it.
+    """
+    rows = line_dedup.dedup_lines(_wrapped(docs))
+    shorter = F.col("removed_lines") > 0
+    kept = rows.where(~F.coalesce(shorter & (F.trim("text") == ""), F.lit(False)))
+    new = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        new["n_chars"] = F.when(shorter, length).otherwise(F.col("row.n_chars"))
+    return kept.select(*[new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group linked by shared five-word runs."""
+    """Keep the document with the smallest id of each group linked by shared five-word runs.
+
+    Documents are known by ``doc_id``: repeated rows of one id stay or go together,
+    and documents without an id stay.
+    """
     links = ngram_join.link_documents(docs, n=5, percent=80)
     copies = links.where("doc_id != component_id").select("doc_id").distinct().checkpoint()
     if copies.count() <= ngram_join.BROADCAST_ROWS:
         copies = F.broadcast(copies)
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(copies, "doc_id", "left_anti").select(*[_named(c) for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

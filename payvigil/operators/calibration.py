@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _usable() -> F.Column:
+def _usable() -> Column:
     return F.col("fraud_score").isNotNull() & ~F.isnan("fraud_score")
 
 

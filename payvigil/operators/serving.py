@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payvigil.functions import timecols
@@ -20,7 +20,7 @@ def serving_state(payments: DataFrame, as_of: str) -> DataFrame:
     end = timecols.ntz_literal(as_of)
     past = payments.where(F.col("timestamp") < end)
 
-    def since(seconds: int) -> F.Column:
+    def since(seconds: int) -> Column:
         return F.col("timestamp") >= timecols.look_back_start(end, seconds)
 
     kinds = ("user", "merchant", "device")

@@ -43,8 +43,7 @@ def stored_payments(store: TableStore) -> DataFrame:
 def ingest_payments(store: TableStore, raw_payments: DataFrame) -> DataFrame:
     """Settle, validate and store payments by event date; quarantine the rest.
 
-    Returns the stored clean table. The raw feed is read once per output;
-    both outputs come from the same settling rules.
+    Returns the stored clean table. The feed is read and settled once for both outputs.
     """
     clean, quarantine = cleaning.split_payments(raw_payments, keep_received_at=True)
     store.write(quarantine, "payments_quarantine")

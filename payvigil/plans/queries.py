@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from payvigil.functions import timecols
 from payvigil.operators import (
+    backtests,
     checks,
     cleaning,
     datasets,
@@ -559,6 +560,12 @@ def backtest_distribution_shift(spark: SparkSession, feeds_dir: str, multiplier:
     return base.join(moved, "feature").crossJoin(n).select("feature", "psi_baseline", "psi_shifted", "rows_shifted")
 
 
+def weekly_retraining_backtest(spark: SparkSession, feeds_dir: str, window_days: int = 28) -> DataFrame:
+    store = _store(spark, "weekly_retraining_backtest")
+    payments, verdicts = _stored_verdicts(Feeds(spark, feeds_dir), store)
+    return backtests.weekly_retraining(jobs.build_feature_table(store, payments), verdicts, window_days)
+
+
 # Models -------------------------------------------------------------------------------
 
 

@@ -43,7 +43,7 @@ def as_feed(spark, rows):
     names = [f.name for f in schemas.PAYMENTS.fields]
     kinds = ["string"] * 4 + ["long", "double"] + ["string"] * 4 + ["int", "string", "long"]
     df = spark.createDataFrame(rows, ", ".join(f"`{n}` {k}" for n, k in zip(names, kinds, strict=True)))
-    time = lambda c: F.timestamp_seconds(F.col(c) + 1_738_540_800).cast("timestamp_ntz")
+    time = lambda c: F.timestamp_seconds(F.col(c) + 1_738_540_800).cast("timestamp_ntz")
     return df.withColumns({"timestamp": time("timestamp"), "received_at": time("received_at")})
 
 
