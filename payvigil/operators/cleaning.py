@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payvigil.functions import normalize, timecols
-from payvigil.operators.ordering import materialize
+from payvigil.session import materialize
 from payvigil.settings import CATEGORIES, CHANNELS, CURRENCIES
 
 PAYMENT_COLUMNS = (

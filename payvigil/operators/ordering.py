@@ -14,21 +14,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-OrderKey = tuple[str, bool]  # (column, ascending)
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared checkpoint folder.
+from payvigil.session import materialize
 
-    Used where one intermediate result feeds several branches of a plan: the
-    branches then read the checkpoint instead of re-planning (and
-    recomputing) the whole upstream plan, and a lost executor only costs the
-    tasks after it.
-    """
-    from payvigil.session import shared_root
-
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+OrderKey = tuple[str, bool]  # (column, ascending)
 
 
 def ordered_prefix(
