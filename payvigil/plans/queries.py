@@ -722,7 +722,7 @@ def _features_on_arrival(spark: SparkSession, feeds_dir: str, root: str, periods
         stream_jobs.arrival_features_stream(spark, stream, root).awaitTermination()
 
 
-def stream_incremental_features(spark: SparkSession, feeds_dir: str, periods: int = 3) -> DataFrame:
+def stream_incremental_features(spark: SparkSession, feeds_dir: str, periods: int = 2) -> DataFrame:
     from payvigil.streaming import jobs as stream_jobs
 
     root = run_root(spark, "stream_incremental_features")
@@ -731,7 +731,7 @@ def stream_incremental_features(spark: SparkSession, feeds_dir: str, periods: in
 
 
 def stream_score_payments(spark: SparkSession, feeds_dir: str, version: str = DEFAULTS.scoring_version,
-                          periods: int = 3) -> DataFrame:
+                          periods: int = 2) -> DataFrame:
     from payvigil.streaming import jobs as stream_jobs
 
     root = run_root(spark, "stream_score_payments")
