@@ -1,8 +1,10 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from payvigil.operators import cleaning, features, windows
+from payvigil.functions import history
+from payvigil.operators import checks, cleaning, features, windows
 from payvigil.settings import FEATURE_NAMES
 from payvigil.sources import raw
 from tests.conftest import assert_same, duck_for
@@ -149,3 +151,51 @@ def test_too_many_rows_in_one_second_are_refused(spark, monkeypatch):
     rows = spark.range(5).select(F.col("id").cast("string").alias("transaction_id"), F.lit("m").alias("k"), F.lit(7).alias("_sec"))
     with pytest.raises(Exception, match="share one k and second"):
         windows.with_event_ord(rows, "k").collect()
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_payments_are_shuffled_once_for_each_kind_of_key(spark, data_dir):
+    # One shuffle each by merchant, device and user; the rest is a summary of users' older payments.
+    plan = _plan(features.build_features(raw.read_payments(spark, f"{data_dir}/sf0.001")))
+    assert plan.count("Exchange hashpartitioning") <= 7
+
+
+def test_features_and_joins_by_id_settle_the_feed_once(spark, data_dir):
+    clean = cleaning.clean_payments(raw.read_payments(spark, f"{data_dir}/sf0.001"))
+    report = checks.leakage_check(features.build_features(clean), clean)
+    report.collect()
+    final = _plan(report).split("Initial Plan")[0]
+    assert final.count("ReusedExchange") >= 2
+
+
+def test_users_are_known_by_their_oldest_payments(spark):
+    # Made-up payments months apart: the device and the city before are older than any look-back.
+    rows = [
+        ("a", "u", "m", "d1", "2024-01-05 10:00:00", 10.0, "X"),
+        ("b", "u", "m", "d2", "2024-01-05 11:00:00", 10.0, "Y"),
+        ("c", "u", "m", "d2", "2024-04-20 10:00:00", 10.0, "y"),
+        ("d", "u", "m", "d1", "2024-09-01 10:00:00", 10.0, "X"),
+        ("e", "u", "m", "d3", "2024-09-02 10:00:00", 10.0, "X"),
+        ("f", "u", "m", "d2", "2024-09-03 10:00:00", 10.0, "X"),
+    ]
+    got = features.build_features(_payments(spark, rows)).orderBy("transaction_id").collect()
+    assert [r["is_new_device_for_user"] for r in got] == [1, 1, 0, 0, 1, 0]
+    assert [r["city_change_flag_24h"] for r in got] == [0, 1, 0, 1, 0, 0]
+
+
+def test_rows_held_between_batches(monkeypatch):
+    # Batches of two payments give the same history as one.
+    monkeypatch.setattr(history, "ROWS", 2)
+    n = 40
+    table = pa.table({"k": ["a"] * n, "s": range(n), "v": [i % 3 for i in range(n)], "own": [True] * n})
+
+    def figures(rows):
+        return {"n": rows.count(5), "d": rows.count_distinct("v", 5), "new": rows.is_first("v"), "p": rows.previous("s")}
+
+    out = history.with_history(table.to_batches(2), ["k"], "s", 5, figures, "v", "own", ["n", "d", "new", "p"])
+    got = pa.Table.from_batches(out).to_pydict()
+    assert got["n"] == [min(i, 5) for i in range(n)] and got["d"] == [min(i, 3) for i in range(n)]
+    assert got["new"] == [i < 3 for i in range(n)] and got["p"] == [None, *range(n - 1)]
