@@ -68,3 +68,31 @@ def test_grouped_exact_percentiles_with_ties_and_tiny_groups(spark):
         assert got[g]["n"] == len(v)
         for i, q in enumerate(qs):
             assert abs(got[g][f"p_{i}"] - np.percentile(v, q * 100)) < 1e-12, (g, q)
+
+
+def test_running_sums_start_again_for_each_group(spark):
+    rng = np.random.default_rng(7)
+    pdf = pd.DataFrame({"g": rng.choice(["a", "b", None], 900), "id": np.arange(900), "w": rng.integers(0, 9, 900)})
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "40")
+    try:
+        df = spark.createDataFrame(pdf.astype({"g": object}), "g string, id long, w long")
+        got = ordered_prefix(df, [("id", False)], ["g"], {"cum": F.col("w")}, totals=True).toPandas()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    exp = pdf.sort_values("id", ascending=False)
+    by_group = exp.groupby("g", dropna=False)
+    exp = exp.assign(position=by_group.cumcount(), cum=by_group["w"].cumsum(), total=by_group["w"].transform("sum"))
+    m = got.merge(exp, on="id", suffixes=("", "_e"))
+    assert len(m) == 900
+    assert (m["position"] == m["position_e"]).all()
+    assert (m["cum"] == m["cum_e"]).all()
+    assert (m["_total_cum"] == m["total"]).all()
+
+
+def test_rows_are_not_shuffled_again_once_in_order(spark, capsys):
+    df = spark.range(500).withColumn("w", F.lit(1).cast("long"))
+    ordered_prefix(df, [("id", True)], sums={"cum": F.col("w")}).explain()
+    plan = capsys.readouterr().out
+    assert "row_number" not in plan and "SortMergeJoin" not in plan
+    # What is left is the table of ranges.
+    assert all("id#" not in line for line in plan.splitlines() if "Exchange hashpartitioning" in line or "Window" in line)
