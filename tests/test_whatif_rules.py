@@ -2,6 +2,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from payvigil.operators import checks, cleaning, features, monitoring, rules, whatif
+from payvigil.plans import queries
 from payvigil.settings import FEATURE_NAMES
 from payvigil.sources import raw
 
@@ -71,3 +72,18 @@ def test_alert_budget(spark, data_dir):
     assert sorted(flags["alert_rank"]) == list(range(n))
     assert flags.loc[flags["flagged"] == 1, "alert_pattern"].notna().all()
     assert flags.loc[flags["flagged"] == 0, "alert_pattern"].isna().all()
+
+
+def test_alert_flags_settle_the_feed_once(spark, data_dir, monkeypatch):
+    """All branches of the plan read stored clean payments, not the feed."""
+    seen = []
+    flags = rules.alert_budget_flags
+
+    def spy(heuristic, patterns, payments, rate):
+        seen.extend([heuristic, patterns, payments])
+        return flags(heuristic, patterns, payments, rate)
+
+    monkeypatch.setattr(rules, "alert_budget_flags", spy)
+    queries.alert_budget_flags(spark, f"{data_dir}/sf0.001")
+    assert len(seen) == 3
+    assert not [f for df in seen for f in df.inputFiles() if "payments.parquet" in f]
